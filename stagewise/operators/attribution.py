@@ -44,25 +44,28 @@ def stage_readings(stage: Stage, decoded: DataFrame, extra: tuple[str, ...] = ()
     )
 
 
-def stage_intervals(stage: Stage, completed: DataFrame) -> DataFrame:
-    return completed.where(F.col("process") == F.lit(stage.process)).select(*INTERVAL_COLUMNS)
+def stage_intervals(stage: Stage, completed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    return completed.where(F.col("process") == F.lit(stage.process)).select(*INTERVAL_COLUMNS, *extra)
 
 
-def prepared_stage_intervals(stage: Stage, completed: DataFrame,
-                             plan: BinPlan = DEFAULT_BIN_PLAN) -> DataFrame:
-    return prepare_intervals(stage_intervals(stage, completed), "equipment_id",
+def prepared_stage_intervals(stage: Stage, completed: DataFrame, plan: BinPlan = DEFAULT_BIN_PLAN,
+                             extra: tuple[str, ...] = ()) -> DataFrame:
+    return prepare_intervals(stage_intervals(stage, completed, extra), "equipment_id",
                              "process_start", "process_end", plan)
 
 
 def attribute(stage: Stage, completed: DataFrame, decoded_readings: DataFrame, *,
               plan: BinPlan = DEFAULT_BIN_PLAN, profile: dict[int, int] | None = None,
-              readings_deduplicated: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+              readings_deduplicated: bool = False, extra: tuple[str, ...] = (),
+              interval_extra: tuple[str, ...] = ()) -> DataFrame:
     """Inner attribution: one row per (completed interval, contained reading).
 
     ``decoded_readings`` may still contain rows landed twice unless
     ``readings_deduplicated``; copies are then removed inside the join shuffle.
+    ``extra`` names reading columns and ``interval_extra`` interval columns to
+    carry along.
     """
-    intervals = prepared_stage_intervals(stage, completed, plan)
+    intervals = prepared_stage_intervals(stage, completed, plan, interval_extra)
     points = prepare_points(
         stage_readings(stage, decoded_readings, extra), "reading_equipment", "sensor_time", plan,
         dedupe_on=None if readings_deduplicated else MESSAGE_ID,
@@ -72,7 +75,7 @@ def attribute(stage: Stage, completed: DataFrame, decoded_readings: DataFrame, *
     joined = range_join(intervals, points, interval_key="equipment_id",
                         point_key="reading_equipment", plan=plan, profile=profile,
                         salt_on=MESSAGE_ID)
-    return joined.select(*attribution_columns(stage), *extra)
+    return joined.select(*attribution_columns(stage), *interval_extra, *extra)
 
 
 def attribute_left(stage: Stage, completed: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ BETWEEN join, no bins -- so it checks the Spark plans independently.
 from __future__ import annotations
 
 
-def _decoded(table: str, fields: list[str], numbers: list[str], time_field: str) -> str:
+def _classified(table: str, topic: str, fields: list[str], numbers: list[str],
+                time_field: str, equipment_field: str) -> str:
+    """Distinct messages of one topic with validity, typed fields and event time."""
     strings = [f for f in fields if f not in numbers]
     checks = ["jv IS NOT NULL", "json_type(jv) = 'OBJECT'"]
     for f in strings:
@@ -17,40 +19,63 @@ def _decoded(table: str, fields: list[str], numbers: list[str], time_field: str)
         checks.append(
             f"coalesce(json_type(jv, '$.{f}'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
         )
+    valid = f"coalesce({' AND '.join(checks)}, false)"
     selected = []
     for f in fields:
         if f in numbers:
-            selected.append(f"TRY_CAST(json_extract_string(jv, '$.{f}') AS DOUBLE) AS {f}")
+            selected.append(f"CASE WHEN is_valid THEN TRY_CAST(json_extract_string(jv, '$.{f}') AS DOUBLE) END AS {f}")
         else:
-            selected.append(f"json_extract_string(jv, '$.{f}') AS {f}")
+            selected.append(f"CASE WHEN is_valid THEN json_extract_string(jv, '$.{f}') END AS {f}")
     cut = f"substr(replace(json_extract_string(jv, '$.{time_field}'), 'T', ' '), 1, 23)"
+    pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
     return f"""
-    SELECT topic_partition, msg_offset, published_at, {', '.join(selected)},
-           CASE WHEN regexp_full_match({cut}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?')
-                THEN TRY_CAST({cut} AS TIMESTAMP) END AS event_time
-    FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM {table}
-          QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY published_at) = 1)
-    WHERE coalesce({' AND '.join(checks)}, false)"""
-
-
-DECODED_MARKERS = _decoded(
-    "process_event_messages",
-    ["serial_no", "process", "event_type", "event_time_str", "equipment_id", "reason"], [],
-    "event_time_str",
-)
-DECODED_SENSOR_A = _decoded(
-    "sensor_a_messages",
-    ["sensor_id", "event_time_str", "value_temp", "value_vibration", "unit", "status"],
-    ["value_temp", "value_vibration"], "event_time_str",
-)
-DECODED_SENSOR_B = _decoded(
-    "sensor_b_messages", ["sensor_code", "ts_str", "pressure", "current", "line", "status"],
-    ["pressure", "current"], "ts_str",
-)
+    SELECT '{topic}' AS topic, topic_partition, msg_offset, published_at, value, is_valid,
+           {', '.join(selected)},
+           CASE WHEN is_valid AND regexp_full_match({cut}, '{pattern}')
+                THEN TRY_CAST({cut} AS TIMESTAMP) END AS event_time,
+           CASE WHEN is_valid THEN json_extract_string(jv, '$.{equipment_field}') END AS equipment
+    FROM (SELECT *, {valid} AS is_valid
+          FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM {table}
+                QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY published_at) = 1))"""
+
+
+MARKER_FIELDS = ["serial_no", "process", "event_type", "event_time_str", "equipment_id", "reason"]
+SENSOR_A_FIELDS = ["sensor_id", "event_time_str", "value_temp", "value_vibration", "unit", "status"]
+SENSOR_B_FIELDS = ["sensor_code", "ts_str", "pressure", "current", "line", "status"]
+
+CLASSIFIED_MARKERS = _classified("process_event_messages", "process-events", MARKER_FIELDS, [],
+                                 "event_time_str", "equipment_id")
+CLASSIFIED_SENSOR_A = _classified("sensor_a_messages", "sensor-a", SENSOR_A_FIELDS,
+                                  ["value_temp", "value_vibration"], "event_time_str", "unit")
+CLASSIFIED_SENSOR_B = _classified("sensor_b_messages", "sensor-b", SENSOR_B_FIELDS,
+                                  ["pressure", "current"], "ts_str", "line")
+
+
+def _decoded(classified: str, fields: list[str]) -> str:
+    return (f"SELECT topic_partition, msg_offset, published_at, {', '.join(fields)}, event_time "
+            f"FROM ({classified}) WHERE is_valid")
+
+
+DECODED_MARKERS = _decoded(CLASSIFIED_MARKERS, MARKER_FIELDS)
+DECODED_SENSOR_A = _decoded(CLASSIFIED_SENSOR_A, SENSOR_A_FIELDS)
+DECODED_SENSOR_B = _decoded(CLASSIFIED_SENSOR_B, SENSOR_B_FIELDS)
+
+# Every distinct message of the three topics, valid or not.
+ALL_MESSAGES = f"""
+    SELECT topic, topic_partition, msg_offset, published_at, value, is_valid, event_time, equipment
+    FROM ({CLASSIFIED_MARKERS})
+    UNION ALL
+    SELECT topic, topic_partition, msg_offset, published_at, value, is_valid, event_time, equipment
+    FROM ({CLASSIFIED_SENSOR_A})
+    UNION ALL
+    SELECT topic, topic_partition, msg_offset, published_at, value, is_valid, event_time, equipment
+    FROM ({CLASSIFIED_SENSOR_B})"""
+
 
 # Shared WITH clause: decoded topics, intervals, attribution, stage summaries.
 CORE_CTES = f"""
-WITH markers AS ({DECODED_MARKERS}),
+WITH messages AS ({ALL_MESSAGES}),
+markers AS ({DECODED_MARKERS}),
 sensor_a AS ({DECODED_SENSOR_A}),
 sensor_b AS ({DECODED_SENSOR_B}),
 intervals AS (
@@ -152,3 +177,6 @@ SELECT serial_no, 'process_2', 'B', equipment_id, process_start, process_end,
        sensor_time, NULL::DOUBLE, NULL::DOUBLE, pressure, current_value, sensor_status
 FROM pairs_b
 """
+
+QUARANTINE_MESSAGES_SQL = (f"SELECT topic, topic_partition, msg_offset, published_at, value "
+                           f"FROM ({ALL_MESSAGES}) WHERE NOT is_valid")
