@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-from collections import Counter
 
 import duckdb
-import pandas as pd
 
 TABLES = ("process_event_messages", "sensor_a_messages", "sensor_b_messages")
 
@@ -20,37 +19,40 @@ def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     return list(rel.columns), rel.fetchall()
 
 
-def _norm(value, digits: int):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, digits)
-    if isinstance(value, pd.Timestamp):
-        value = value.to_pydatetime()
-    if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
-        value = value.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+def _norm(value):
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
     return value
 
 
-def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return list(df.columns), [tuple(r) for r in df.collect()]
+def _sort_key(row):
+    # Floats are compared with a tolerance, so they only order coarsely here.
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            v = round(v, 3)
+        out.append((v is None, str(type(v)), v if v is not None else 0))
+    return out
 
 
-def multiset(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
 
 
-def assert_same_rows(df, sql: str, base_dir: str, digits: int = 6) -> None:
-    cols_s, rows_s = spark_rows(df)
+def assert_same_rows(df, sql: str, base_dir: str, rel: float = 1e-9) -> None:
+    """The Spark DataFrame and the reference SQL return the same multiset of rows."""
+    cols_s, cols_d = list(df.columns), None
+    rows_s = [tuple(_norm(v) for v in r) for r in df.collect()]
     cols_d, rows_d = duck_rows(sql, base_dir)
+    rows_d = [tuple(_norm(v) for v in r) for r in rows_d]
     assert cols_s == cols_d, (cols_s, cols_d)
-    ms, md = multiset(rows_s, digits), multiset(rows_d, digits)
-    if ms != md:
-        only_s = list((ms - md).items())[:5]
-        only_d = list((md - ms).items())[:5]
-        raise AssertionError(
-            f"{len(rows_s)} spark rows vs {len(rows_d)} reference rows\n"
-            f"only in spark: {only_s}\nonly in reference: {only_d}"
-        )
+    assert len(rows_s) == len(rows_d), f"{len(rows_s)} spark rows vs {len(rows_d)} reference rows"
+    rows_s.sort(key=_sort_key)
+    rows_d.sort(key=_sort_key)
+    for a, b in zip(rows_s, rows_d):
+        if not all(_close(x, y, rel) for x, y in zip(a, b)):
+            raise AssertionError(f"rows differ:\nspark:     {a}\nreference: {b}")
