@@ -95,18 +95,24 @@ def read_all_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("topic", *MESSAGE_COLUMNS)
 
 
-def stream_messages(spark: SparkSession, source_dir: str, spec: TopicSpec,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of landed message files for one topic, from the earliest file.
+def stream_table(spark: SparkSession, base_dir: str, spec: TopicSpec,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a landed message table, from its earliest file.
 
-    ``source_dir`` holds Parquet files with the message columns; new files are
-    picked up as they appear.  This is the offline stand-in for
-    :func:`kafka_stream`.
+    The table may be a folder of Parquet files (new files are picked up as
+    they land) or a single Parquet file.  This is the offline stand-in for
+    :func:`kafka_stream`, with the same columns.
     """
+    from stagewise.streaming.store import is_directory
+
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source_dir).select(*MESSAGE_COLUMNS)
+    path = table_path(base_dir, spec)
+    if not is_directory(spark, path):
+        reader = reader.option("pathGlobFilter", f"{spec.table}.parquet")
+        path = base_dir
+    return reader.parquet(path).select(*MESSAGE_COLUMNS)
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, spec: TopicSpec,
