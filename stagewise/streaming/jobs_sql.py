@@ -1,0 +1,16 @@
+"""Reference SQL (DuckDB dialect) for the maintained tables: once all input is
+consumed, each equals the batch job over the same messages."""
+
+from __future__ import annotations
+
+from stagewise.plans.core_sql import (
+    PROCESS_INTERVALS_SQL,
+    PRODUCT_SENSOR_EVENTS_SQL,
+    PRODUCT_SUMMARY_SQL,
+)
+
+STREAM_PROCESS_INTERVALS_SQL = PROCESS_INTERVALS_SQL
+STREAM_PRODUCT_SUMMARY_SQL = PRODUCT_SUMMARY_SQL
+STREAM_PRODUCT_SENSOR_EVENTS_SQL = PRODUCT_SENSOR_EVENTS_SQL
+SUMMARY_BACKFILL_SQL = PRODUCT_SUMMARY_SQL
+SUMMARY_UPSERT_SQL = PRODUCT_SUMMARY_SQL

@@ -14,7 +14,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 
-PLAN_MODULES = ("core", "quality", "diagnostics", "dashboard", "timeline", "estimates", "history",
+PLAN_MODULES = ("core", "quality", "diagnostics", "dashboard", "timeline", "estimates", "history", "ingest",
                 "tables")
 
 # Jobs with many stages; they run on the smallest tables instead of the odd ones.
