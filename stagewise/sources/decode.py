@@ -39,10 +39,18 @@ def _type_ok(spec: TopicSpec) -> Column:
 
 
 def with_payload(messages: DataFrame, spec: TopicSpec) -> DataFrame:
-    """Add ``__payload`` (VARIANT, NULL when not JSON) and ``is_valid`` columns."""
-    return messages.withColumn("__payload", F.expr("try_parse_json(value)")).withColumn(
-        "is_valid", F.coalesce(_type_ok(spec), F.lit(False))
+    """Add ``__payload`` (VARIANT, NULL when not JSON) and ``is_valid`` columns.
+
+    The text is parsed exactly once per row.  The parse sits in a one-element
+    ``explode``: a later filter on ``is_valid`` cannot be pushed below the
+    generator that produces ``__payload``, so the optimiser never inlines the
+    parse into each of the field checks (which would parse the text once per
+    declared field).
+    """
+    parsed = messages.select(
+        *messages.columns, F.explode(F.array(F.expr("try_parse_json(value)"))).alias("__payload")
     )
+    return parsed.withColumn("is_valid", F.coalesce(_type_ok(spec), F.lit(False)))
 
 
 def _typed_fields(spec: TopicSpec) -> list[Column]:

@@ -79,8 +79,17 @@ def table_path(base_dir: str, spec: TopicSpec) -> str:
 
 
 def read_messages(spark: SparkSession, base_dir: str, spec: TopicSpec) -> DataFrame:
-    """Batch read of a landed message table (all offsets, as delivered)."""
-    return spark.read.parquet(table_path(base_dir, spec)).select(*MESSAGE_COLUMNS)
+    """Batch read of a landed message table (all offsets, as delivered).
+
+    Decoding is CPU-bound, so a table stored in fewer splits than the cluster
+    has cores is spread over all of them first.  A large table already scans in
+    many splits and is read as it is, with no extra exchange.
+    """
+    df = spark.read.parquet(table_path(base_dir, spec)).select(*MESSAGE_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_all_messages(spark: SparkSession, base_dir: str) -> DataFrame:
