@@ -17,6 +17,7 @@ from stagewise.operators import attribution, summary
 from stagewise.operators.intervals import build_intervals, completed
 from stagewise.operators.range_join import DEFAULT_BIN_PLAN, BinPlan, prepare_intervals
 from stagewise.operators.stages import STAGE_1, STAGE_2, Stage
+from stagewise.session import checkpoint_root
 from stagewise.sources.decode import decode
 from stagewise.sources.topics import PROCESS_EVENTS, SENSOR_A, SENSOR_B, read_messages
 
@@ -66,10 +67,22 @@ class Telemetry:
     def completed(self) -> DataFrame:
         return completed(self.intervals)
 
+    @cached_property
+    def stage_intervals(self) -> DataFrame:
+        """The completed intervals, frozen once for the joins and summaries.
+
+        Attribution, padding and both stage summaries all start from these rows
+        (six to eight uses per product summary).  A reliable checkpoint in the
+        shared checkpoint folder writes them once, cuts the marker decode and
+        aggregate out of every later plan, and survives the loss of executors.
+        """
+        checkpoint_root(self.spark)
+        return self.completed.checkpoint(eager=True)
+
     @cached_property
     def profiles(self) -> dict[str, dict[int, int]]:
         """Range-join level profile per stage process, in one small action."""
-        prepared = prepare_intervals(self.completed, "equipment_id", "process_start",
+        prepared = prepare_intervals(self.stage_intervals, "equipment_id", "process_start",
                                      "process_end", self.plan)
         width = F.lit(self.plan.width_us(0))
         for level in range(1, self.plan.levels):
@@ -84,16 +97,16 @@ class Telemetry:
     # attribution --------------------------------------------------------
     def pairs(self, stage: Stage, extra: tuple[str, ...] = ()) -> DataFrame:
         return attribution.attribute(
-            stage, self.completed, self.decoded(stage.topic, dedupe=False),
+            stage, self.stage_intervals, self.decoded(stage.topic, dedupe=False),
             plan=self.plan, profile=self.profiles[stage.process], extra=extra,
         )
 
     def pairs_left(self, stage: Stage) -> DataFrame:
-        return attribution.attribute_left(stage, self.completed, self.pairs(stage))
+        return attribution.attribute_left(stage, self.stage_intervals, self.pairs(stage))
 
     # summaries ----------------------------------------------------------
     def stage_summary(self, stage: Stage) -> DataFrame:
-        return summary.stage_summary(stage, self.completed, self.pairs(stage))
+        return summary.stage_summary(stage, self.stage_intervals, self.pairs(stage))
 
     def joined_stages(self) -> DataFrame:
         return summary.with_disturbance(
