@@ -42,7 +42,7 @@ class BinPlan:
     width_seconds: float = 60.0
     max_bins: int = 64
     levels: int = 5
-    broadcast_rows: int = 2_000_000
+    broadcast_rows: int = 500_000
     salt_buckets: int = 32
 
     def width_us(self, level: int) -> int:
