@@ -69,6 +69,19 @@ def list_tables(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFr
     )
 
 
+def list_namespaces(spark: SparkSession) -> DataFrame:
+    """Catalogs and the namespaces of the current catalog, sorted."""
+    current = spark.catalog.currentCatalog()
+    return spark.sql("SHOW NAMESPACES").select(
+        F.lit(current).alias("catalog"), F.col("namespace")).orderBy("namespace")
+
+
+def drop_views(spark: SparkSession, names: list[str]) -> None:
+    """Drop temporary views if they exist."""
+    for name in names:
+        spark.catalog.dropTempView(name)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
     if not rows:

@@ -111,3 +111,26 @@ def test_intervals_fold_is_order_free(spark, odd):
         F.min("process_start").alias("process_start"), F.max("process_end").alias("process_end"),
         F.max("has_reason_flag").alias("has_reason_flag"))
     assert_same(folded, Telemetry.from_tables(spark, odd).intervals)
+
+
+def test_maintained_summary_is_queryable_by_name(spark, odd, chunked, tmp_path):
+    folder, _ = chunked
+    tables = SummaryTables(spark, str(tmp_path / "live"))
+    tables.register("live_db.summary_live")
+    run_summary_stream(spark, tagged_stream(spark, folder, max_files_per_trigger=2), tables).awaitTermination()
+    assert_same(spark.table("live_db.summary_live"), Telemetry.from_tables(spark, odd).product_summary())
+    assert spark.table("live_db.summary_live_commits").count() == tables.summary.commits().count()
+
+
+def test_job_control_lists_and_stops_jobs(spark, chunked, tmp_path):
+    from stagewise.streaming import control
+    folder, _ = chunked
+    control.stop_all(spark)
+    root = str(tmp_path / "ctl")
+    source = intervals_job.stream_table(spark, folder, PROCESS_EVENTS, 1)
+    query = control.run_exclusive(
+        spark, lambda: intervals_job.start_interval_stream(spark, source, root, available_now=False,
+                                                           trigger_seconds=1))
+    assert [job["id"] for job in control.active_jobs(spark)] == [str(query.id)]
+    assert control.stop_all(spark) == 1
+    assert control.active_jobs(spark) == []
