@@ -42,10 +42,27 @@ def store_table(df: DataFrame, schema: T.StructType, table: str,
     spark = df.sparkSession
     ensure_database(spark, database)
     name = qualified(database, table)
-    df.to(schema).write.mode("overwrite").format(fmt).saveAsTable(name)
+    data = df.to(schema)
+    if not spark.catalog.tableExists(name):
+        location = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
+        if not _has_files(spark, location):
+            data.write.format(fmt).saveAsTable(name)
+            return name
+        # Stored by an earlier session whose catalog did not keep it: attach the
+        # folder as the table again, then replace its content below.
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} LOCATION '{location}'")
+    data.write.insertInto(name, overwrite=True)
     return name
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
+
+
 def read_table_guarded(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
     """Rows of a stored table; a warning and zero rows of ``schema`` when it does not exist yet."""
     if not spark.catalog.tableExists(name):
@@ -121,7 +138,10 @@ def table_files(spark: SparkSession, names: list[str]) -> DataFrame:
 
 def warehouse_files(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Data files behind every stored table of the database."""
-    names = [qualified(database, r["table_name"]) for r in list_tables(spark, database).collect()]
+    if not spark.catalog.databaseExists(database):
+        return table_files(spark, [])
+    names = sorted(qualified(database, t.name) for t in spark.catalog.listTables(database)
+                   if not t.isTemporary and t.tableType != "VIEW")
     return table_files(spark, names).orderBy("table_name", "file_path")
 
 
