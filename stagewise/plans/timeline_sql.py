@@ -65,3 +65,18 @@ SELECT equipment_id, serial_no, prev_serial_no, process_start,
        date_sub('second', prev_start, process_start) AS cycle_sec
 FROM s WHERE prev_start IS NOT NULL
 """
+
+EQUIPMENT_STATUS_TIMELINE_SQL = CORE_CTES + """,
+r AS (SELECT unit, event_time, topic_partition, msg_offset, status
+      FROM sensor_a WHERE unit IS NOT NULL AND event_time IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL OR lag(status) OVER w IS DISTINCT FROM status
+                     THEN 1 ELSE 0 END AS run_starts
+      FROM r WINDOW w AS (PARTITION BY unit ORDER BY event_time, topic_partition, msg_offset)),
+g AS (SELECT *, sum(run_starts) OVER (PARTITION BY unit ORDER BY event_time, topic_partition, msg_offset
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+      FROM f)
+SELECT unit AS equipment_id, any_value(status) AS status, min(event_time) AS run_start,
+       max(event_time) AS run_end, date_sub('second', min(event_time), max(event_time)) AS duration_sec,
+       count(*) AS readings
+FROM g GROUP BY unit, run
+"""
