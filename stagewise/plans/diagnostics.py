@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stagewise.functions.timecols import whole_seconds_between
 from stagewise.operators import intervals as iv
 from stagewise.operators.attribution import MESSAGE_ID, attribute
+from stagewise.operators.ordered import previous_row
 from stagewise.operators.stages import STAGE_1, STAGE_2, STAGES
 from stagewise.plans.telemetry import Telemetry
 from stagewise.sources.topics import PROCESS_EVENTS
@@ -219,3 +220,51 @@ def late_reading_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
         )
     return out[0].unionByName(out[1])
 
+
+
+def _millis(a, b):
+    return F.timestamp_diff("MILLISECOND", a, b)
+
+
+def reading_gaps_within_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per completed stage interval, its attributed readings and the longest silence in it.
+
+    The silence counts from the start bound to the first reading, between
+    consecutive readings (by time, then partition and offset) and from the last
+    reading to the end bound, in seconds.  An interval without readings is
+    silent throughout; an inverted one has no silence (NULL).  Predecessors come
+    from the chunked ordered scan, so a very long interval on a busy machine is
+    still spread over many tasks.
+    """
+    data = Telemetry.from_tables(spark, base_dir)
+    out = []
+    for stage in STAGES:
+        pairs = data.pairs(stage).select("serial_no", "equipment_id", "topic_partition", "msg_offset",
+                                         "sensor_time")
+        keyed = pairs.withColumn("__sk", F.coalesce(F.col("serial_no"), F.lit(""))).withColumn(
+            "__sn", F.col("serial_no").isNull())
+        order = [F.col("sensor_time"), F.col("topic_partition"), F.col("msg_offset")]
+        prev = previous_row(keyed, ["__sk", "__sn", "equipment_id"], "sensor_time", order, ["sensor_time"])
+        gaps = prev.groupBy("serial_no", "equipment_id").agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.min("sensor_time").alias("first_t"),
+            F.max("sensor_time").alias("last_t"),
+            F.max(_millis(F.col("prev_sensor_time"), F.col("sensor_time"))).alias("inner_ms"),
+        )
+        intervals = data.stage_intervals.where(F.col("process") == F.lit(stage.process))
+        on = (F.col("i.serial_no").eqNullSafe(F.col("g.serial_no"))
+              & F.col("i.equipment_id").eqNullSafe(F.col("g.equipment_id")))
+        joined = intervals.alias("i").join(gaps.alias("g"), on, "left")
+        start, end = F.col("i.process_start"), F.col("i.process_end")
+        with_readings = F.greatest(F.coalesce(F.col("inner_ms"), F.lit(0)), _millis(start, F.col("first_t")),
+                                   _millis(F.col("last_t"), end))
+        silent = F.when(start <= end, _millis(start, end))
+        out.append(joined.select(
+            F.col("i.serial_no").alias("serial_no"), F.col("i.process").alias("process"),
+            F.col("i.equipment_id").alias("equipment_id"),
+            start.alias("process_start"), end.alias("process_end"),
+            F.coalesce(F.col("readings"), F.lit(0)).alias("readings"),
+            (F.when(F.col("readings").isNull(), silent).otherwise(with_readings) / F.lit(1000.0))
+            .alias("max_gap_sec"),
+        ))
+    return out[0].unionByName(out[1])

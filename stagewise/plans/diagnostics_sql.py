@@ -123,3 +123,25 @@ SELECT sensor_type, equipment_id, count(*) AS attributed,
                 THEN (epoch_us(published_at) - epoch_us(end_published)) / 1e6 END) AS max_delay_sec
 FROM rows GROUP BY sensor_type, equipment_id
 """
+
+READING_GAPS_WITHIN_STAGE_SQL = CORE_CTES + """,
+p AS (SELECT 'process_1' AS process, serial_no, equipment_id, sensor_time, topic_partition, msg_offset FROM pairs_a
+      UNION ALL
+      SELECT 'process_2', serial_no, equipment_id, sensor_time, topic_partition, msg_offset FROM pairs_b),
+l AS (SELECT *, lag(sensor_time) OVER (PARTITION BY process, serial_no, equipment_id
+                                       ORDER BY sensor_time, topic_partition, msg_offset) AS prev
+      FROM p),
+g AS (SELECT process, serial_no, equipment_id, count(*) AS n, min(sensor_time) AS first_t,
+             max(sensor_time) AS last_t, max(date_diff('millisecond', prev, sensor_time)) AS inner_ms
+      FROM l GROUP BY process, serial_no, equipment_id)
+SELECT c.serial_no, c.process, c.equipment_id, c.process_start, c.process_end,
+       coalesce(g.n, 0) AS readings,
+       CASE WHEN g.n IS NULL THEN
+                 CASE WHEN c.process_start <= c.process_end
+                      THEN date_diff('millisecond', c.process_start, c.process_end) / 1000.0 END
+            ELSE greatest(coalesce(g.inner_ms, 0), date_diff('millisecond', c.process_start, g.first_t),
+                          date_diff('millisecond', g.last_t, c.process_end)) / 1000.0 END AS max_gap_sec
+FROM completed c
+LEFT JOIN g ON c.process = g.process AND c.serial_no IS NOT DISTINCT FROM g.serial_no
+           AND c.equipment_id IS NOT DISTINCT FROM g.equipment_id
+"""
