@@ -3,7 +3,7 @@
 Every topic carries one JSON object per message in ``value``.  A landed message
 table has the columns ``topic_partition, msg_offset, published_at, value``; a
 live topic is read with the Kafka source, which yields the same columns after
-renaming.  The declared fields below are the message contract: strings must
+renaming.  The declared fields below are the message layout: strings must
 be JSON strings, measures JSON numbers, and every field may be missing or null.
 """
 
