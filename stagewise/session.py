@@ -43,9 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     required, because a machine-local folder would not survive executor loss.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        return root.rstrip("/")
+        # named as a session setting only: register it so DataFrame.checkpoint() uses it too
+        sc.setCheckpointDir(root)
+        return (sc.getCheckpointDir() or root).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stream jobs")
     root = tempfile.mkdtemp(prefix="stagewise-checkpoints-")
