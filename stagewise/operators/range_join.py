@@ -114,10 +114,13 @@ def prepare_points(points: DataFrame, key: str, time: str, plan: BinPlan = DEFAU
     With ``dedupe_on`` the points are hash-partitioned on (key, bin) -- the fine
     join's own distribution -- and copies are dropped within each partition.
     """
+    # Every filter a join on (key, bin) could infer is stated here, so the fine
+    # and coarse joins see one identical point subtree and share its exchange.
     out = (
         points.where(F.col(key).isNotNull() & F.col(time).isNotNull())
         .withColumn("__t", epoch_micros(F.col(time)))
         .withColumn("__bin", _bin(F.col("__t"), plan.width_us(0)))
+        .where(F.col("__t").isNotNull() & F.col("__bin").isNotNull())
     )
     if dedupe_on:
         out = out.repartition(F.col(key), F.col("__bin")).dropDuplicates([key, "__bin", *dedupe_on])
