@@ -134,3 +134,12 @@ def test_job_control_lists_and_stops_jobs(spark, chunked, tmp_path):
     assert [job["id"] for job in control.active_jobs(spark)] == [str(query.id)]
     assert control.stop_all(spark) == 1
     assert control.active_jobs(spark) == []
+
+
+def test_compacted_store_still_equals_batch_after_each_batch(spark, odd, chunked, tmp_path):
+    folder, bounds = chunked
+    tables = SummaryTables(spark, str(tmp_path / "compacted"), compact_every=2)
+    run_summary_stream(spark, tagged_stream(spark, folder, max_files_per_trigger=1), tables).awaitTermination()
+    for b, bound in enumerate(bounds):
+        assert_same(tables.summary.current(before=b + 1), _prefix(spark, odd, bound).product_summary())
+    assert tables.summary._bases() == [1, 3]
