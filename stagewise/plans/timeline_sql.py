@@ -80,3 +80,17 @@ SELECT unit AS equipment_id, any_value(status) AS status, min(event_time) AS run
        count(*) AS readings
 FROM g GROUP BY unit, run
 """
+
+STAGE_MEASURE_DRIFT_SQL = CORE_CTES + """,
+d AS (SELECT equipment_id, CAST(process_start AS DATE) AS day, value_temp AS temp, NULL::DOUBLE AS pressure
+      FROM pairs_a
+      UNION ALL
+      SELECT equipment_id, CAST(process_start AS DATE), NULL::DOUBLE, pressure FROM pairs_b),
+daily AS (SELECT equipment_id, day, avg(temp) AS avg_temp_a, avg(pressure) AS avg_pressure_b
+          FROM d GROUP BY equipment_id, day)
+SELECT equipment_id, day, avg_temp_a, avg_pressure_b,
+       lag(day) OVER w AS prev_day,
+       avg_temp_a - lag(avg_temp_a) OVER w AS temp_change,
+       avg_pressure_b - lag(avg_pressure_b) OVER w AS pressure_change
+FROM daily WINDOW w AS (PARTITION BY equipment_id ORDER BY day)
+"""
