@@ -32,7 +32,9 @@ class PieceTrie:
         self.scores[byte_ids] = self.scores[list(pieces.values())].min() - BYTE_PENALTY
         self.byte_ids = np.array(byte_ids)
         self.key = hash((tuple(pieces), self.scores.tobytes()))
-        self.texts = {**{k: bytes([b]) for b, k in enumerate(byte_ids)}, **{k: p for p, k in pieces.items()}}
+        texts = {**{k: bytes([b]) for b, k in enumerate(byte_ids)}, **{k: p for p, k in pieces.items()}}
+        texts = [texts.get(k, b"") for k in range(len(self.scores))]
+        self.text, self.text_ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
         tree: list[dict[int, int]] = [{}]
         ends = {}
         for piece, name in pieces.items():
@@ -119,7 +121,10 @@ class PieceTrie:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were made from."""
-        return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:].decode()
+        ends = self.text_ends[ids]
+        sizes = ends - np.where(ids > 0, self.text_ends[ids - 1], 0)
+        total = np.cumsum(sizes)
+        return self.text[np.repeat(ends - total, sizes) + np.arange(total[-1])][1:].tobytes().decode()
 
 
 def load_pieces(model_file: str, ranked: bool = True) -> PieceTrie:
