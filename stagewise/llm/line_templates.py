@@ -35,19 +35,20 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, leading
     masked = rf"transform({{}}, t -> if(t rlike '[0-9]', '{VARIABLE}', t))"
     leaf = F.xxhash64(F.size("tokens"), F.expr(masked.format(f"slice(tokens, 1, {leading})")))
     lines = lines.select("doc_id", "line", leaf.alias("leaf"), "content")
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")
+    # the small tables are stored, so that a join deals out both sides anew and Spark can split a very common key
+    leaves = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf"))
     common = lines.join(leaves, "leaf", "left_semi")
     common = stored(common.select("doc_id", "line", "leaf", F.expr(masked.format(_tokens("content"))).alias("tokens")))
     fields = common.select("doc_id", "line", "leaf", F.posexplode("tokens").alias("position", "token"))
     known = fields.select("leaf", "position", "token", "doc_id").distinct().groupBy("leaf", "position", "token").agg(F.count("*").alias("n"))
-    known = known.where(F.col("n") >= min_documents).select("leaf", "position", "token", F.lit(True).alias("known"))
+    known = stored(known.where(F.col("n") >= min_documents).select("leaf", "position", "token", F.lit(True).alias("known")))
     fields = fields.join(known, ["leaf", "position", "token"], "left")
     field = F.struct("position", F.when(F.col("known"), F.col("token")).otherwise(VARIABLE).alias("token"))
     templates = fields.groupBy("doc_id", "line", "leaf").agg(F.array_sort(F.collect_list(field)).alias("fields"))
     share = F.expr(f"size(filter(fields, f -> f.token != '{VARIABLE}')) / size(fields)")
     templates = stored(templates.where(share >= constant).select("doc_id", "line", F.concat_ws(" ", "fields.token").alias("template")))
     boilerplate = templates.select("template", "doc_id").distinct().groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    boilerplate = boilerplate.where(F.col("n") >= min_documents).select("template", "first")
+    boilerplate = stored(boilerplate.where(F.col("n") >= min_documents).select("template", "first"))
     return templates.join(boilerplate, "template").where("doc_id != first").groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
 
 

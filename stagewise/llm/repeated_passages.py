@@ -109,8 +109,11 @@ def _windows(docs: DataFrame) -> DataFrame:
 
 
 def _first_seen(rows: DataFrame, key: str) -> DataFrame:
-    """Keys that occur in several documents, with the smallest of these."""
-    return rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select(key, "first")
+    """Keys that occur in several documents, with the smallest of these.
+
+    Stored, so that a join with it deals out both sides anew and Spark can split a key that very many rows have.
+    """
+    return stored(rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select(key, "first"))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
