@@ -20,8 +20,8 @@ CONSTANT_SHARE = 0.6
 VARIABLE = "<*>"
 
 
-def _tokens(line: str) -> str:
-    return rf"filter(split({line}, '[ \\t\\x0B\\f\\r]+'), t -> t != '')"
+#: Tokens are what spaces separate; a split at one plain character needs no regular expression.
+TOKENS = "array_remove(split(content, ' '), '')"
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, leading: int = LEADING_TOKENS,
@@ -31,14 +31,14 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, leading
     The smallest of these documents keeps its lines and has no row for them.  Lines without a token are never dropped.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.withColumn("tokens", F.expr(_tokens("content"))).where("size(tokens) > 0")
+    lines = lines.withColumn("tokens", F.expr(TOKENS)).where(r"content rlike '\\S'")
     masked = rf"transform({{}}, t -> if(t rlike '[0-9]', '{VARIABLE}', t))"
     leaf = F.xxhash64(F.size("tokens"), F.expr(masked.format(f"slice(tokens, 1, {leading})")))
     lines = lines.select("doc_id", "line", leaf.alias("leaf"), "content")
     # the small tables are stored, so that a join deals out both sides anew and Spark can split a very common key
     leaves = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf"))
     common = lines.join(leaves, "leaf", "left_semi")
-    common = stored(common.select("doc_id", "line", "leaf", F.expr(masked.format(_tokens("content"))).alias("tokens")))
+    common = stored(common.select("doc_id", "line", "leaf", F.expr(masked.format(TOKENS)).alias("tokens")))
     fields = common.select("doc_id", "line", "leaf", F.posexplode("tokens").alias("position", "token"))
     known = fields.select("leaf", "position", "token", "doc_id").distinct().groupBy("leaf", "position", "token").agg(F.count("*").alias("n"))
     known = stored(known.where(F.col("n") >= min_documents).select("leaf", "position", "token", F.lit(True).alias("known")))

@@ -95,7 +95,7 @@ def text_losses(docs: DataFrame, chances: np.ndarray) -> DataFrame:
     def build(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, cuts = text_bytes(batch.column("text"))
         codes, text = _grams(data, cuts)
-        loss = np.bincount(text, shared.value[codes], minlength=len(batch))
+        loss = np.bincount(text, shared.value[codes], minlength=len(batch)).astype(np.float64)
         return pa.record_batch([batch.column("doc_id"), batch.column("lang"), pa.array(np.diff(cuts)), pa.array(loss)], ["doc_id", "lang", "chars", "loss"])
 
     return map_texts(docs.select("doc_id", "lang", "text"), build, "doc_id long, lang string, chars long, loss double")
