@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Zone-less "yyyy-MM-dd HH:mm:ss" with an optional fraction, after the 'T'
 # separator has been replaced by a space and the text cut to 23 characters.
-PLANT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+PLANT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 # Offset of the plant clock from UTC, in hours (the plant runs on UTC+09:00).
 PLANT_UTC_OFFSET_HOURS = 9

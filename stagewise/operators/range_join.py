@@ -14,8 +14,7 @@ the bin becomes part of the equi-join key:
   times wider than the one below) so that no interval explodes into more than
   ``max_bins`` rows, whatever its length; a bad clock or a reused serial cannot
   blow the plan up;
-* the rare coarse-level intervals are broadcast when a runtime count proves
-  them small, and otherwise meet the points in a salted shuffle join;
+* the rare coarse-level intervals meet the points in a salted join;
 * points can be de-duplicated inside the join's own shuffle: whole-row copies
   share key and bin, so they land in the same partition and the de-duplication
   needs no extra exchange.
@@ -42,7 +41,6 @@ class BinPlan:
     width_seconds: float = 60.0
     max_bins: int = 64
     levels: int = 5
-    broadcast_rows: int = 500_000
     salt_buckets: int = 32
 
     def width_us(self, level: int) -> int:
@@ -161,7 +159,6 @@ def range_join(prepared_intervals: DataFrame, prepared_points: DataFrame, *,
 
     coarse_levels = sorted(level for level, rows in profile.items() if level > 0 and rows > 0)
     if coarse_levels:
-        coarse_rows = sum(profile[level] for level in coarse_levels)
         coarse = _explode_bins(prepared_intervals.where(F.col("__lvl") > 0), plan)
         lb = F.explode(F.array(*[
             F.struct(F.lit(level).alias("lvl"), _bin(F.col("__t"), plan.width_us(level)).alias("bin"))
@@ -176,19 +173,12 @@ def range_join(prepared_intervals: DataFrame, prepared_points: DataFrame, *,
             & (F.col("pt.__cbin") == F.col("iv.__bin"))
             & inside
         )
-        if coarse_rows <= plan.broadcast_rows:
-            joined = pts.alias("pt").join(F.broadcast(coarse.alias("iv")), on, "inner")
-        else:
-            # Too many long intervals to broadcast: salt the points so that one
-            # coarse bin of a busy machine is split over many tasks, and copy
-            # each long interval once per salt value.
-            salt_cols = [F.col(c) for c in (salt_on or ("__t",))]
-            pts = pts.withColumn("__salt", F.pmod(F.xxhash64(*salt_cols), F.lit(plan.salt_buckets)))
-            coarse = coarse.withColumn(
-                "__salt", F.explode(F.sequence(F.lit(0), F.lit(plan.salt_buckets - 1)))
-            )
-            joined = pts.alias("pt").join(
-                coarse.alias("iv"), on & (F.col("pt.__salt") == F.col("iv.__salt")), "inner"
-            )
+        # Salt the points so that one coarse bin of a busy machine is split over many
+        # tasks, and copy each long interval once per salt value.  Adaptive execution
+        # turns this into a broadcast where the intervals are measured small.
+        salt_cols = [F.col(c) for c in (salt_on or ("__t",))]
+        pts = pts.withColumn("__salt", F.pmod(F.xxhash64(*salt_cols), F.lit(plan.salt_buckets)))
+        coarse = coarse.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(plan.salt_buckets - 1))))
+        joined = pts.alias("pt").join(coarse.alias("iv"), on & (F.col("pt.__salt") == F.col("iv.__salt")), "inner")
         result = result.unionByName(joined.select(*out_cols))
     return result

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagewise.functions.timecols import whole_seconds_between
+from stagewise.functions.timecols import instant_micros, plant_time_to_instant_micros, whole_seconds_between
 from stagewise.operators import intervals as iv
 from stagewise.operators.attribution import MESSAGE_ID, attribute
 from stagewise.operators.ordered import previous_row
 from stagewise.operators.stages import STAGE_1, STAGE_2, STAGES
 from stagewise.plans.telemetry import Telemetry
-from stagewise.sources.topics import PROCESS_EVENTS
+from stagewise.sources.topics import PROCESS_EVENTS, SENSOR_A, SENSOR_B
 
 
 def open_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,3 +268,16 @@ def reading_gaps_within_stage(spark: SparkSession, base_dir: str) -> DataFrame:
             .alias("max_gap_sec"),
         ))
     return out[0].unionByName(out[1])
+
+
+def device_clock_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per machine, how many milliseconds its clock is ahead of the broker's.
+
+    No reading arrives before it is taken, so the reading that seems earliest against
+    its arrival is the closest estimate.
+    """
+    data = Telemetry.from_tables(spark, base_dir)
+    lead = plant_time_to_instant_micros(F.col("event_time")) - instant_micros(F.col("published_at"))
+    leads = [data.decoded(topic).select(F.col(topic.equipment_field).alias("equipment_id"), lead.alias("lead")) for topic in (SENSOR_A, SENSOR_B)]
+    rows = leads[0].union(leads[1]).where("equipment_id IS NOT NULL AND lead IS NOT NULL")
+    return rows.groupBy("equipment_id").agg(F.floor(F.max("lead") / 1000).alias("clock_ahead_ms"), F.count("*").alias("readings"))

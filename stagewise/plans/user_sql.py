@@ -10,6 +10,9 @@ planned and optimised by Spark as a whole, with filters pushed to the scans.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from stagewise.operators.intervals import completed
@@ -43,20 +46,30 @@ def register_relations(spark: SparkSession, base_dir: str) -> list[str]:
     return names
 
 
+_SQL_TOKEN = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|(?P<comment>--[^\n]*|/\*.*?\*/)|(?P<end>;)""", re.DOTALL)
+
+
 def split_statements(text: str) -> list[str]:
-    """Statements of a script, split at semicolons that end a line; comment lines dropped."""
-    out, current = [], []
-    for line in text.splitlines():
-        if line.strip().startswith("--"):
-            continue
-        current.append(line)
-        if line.rstrip().endswith(";"):
-            out.append("\n".join(current).rstrip().rstrip(";"))
-            current = []
-    tail = "\n".join(current).strip()
-    if tail:
-        out.append(tail)
-    return [s for s in (stmt.strip() for stmt in out) if s]
+    """Statements of a script, without comments; a semicolon within quotes or a comment ends none."""
+    out, current, at = [], "", 0
+    for token in _SQL_TOKEN.finditer(text):
+        current += text[at:token.start()]
+        at = token.end()
+        if token["end"]:
+            out.append(current)
+            current = ""
+        else:
+            current += " " if token["comment"] else token[0]
+    return [s.strip() for s in (*out, current + text[at:]) if s.strip()]
+
+
+def run_sql_file(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Run a file of SQL statements over the registered relations; the rows of the last one."""
+    try:
+        text = "\n".join(row.value for row in spark.read.text(path, wholetext=True).collect())
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no SQL file at {path}") from error
+    return apply_user_sql(spark, base_dir, text)
 
 
 def apply_user_sql(spark: SparkSession, base_dir: str, statements: str | list[str]) -> DataFrame:
@@ -67,6 +80,9 @@ def apply_user_sql(spark: SparkSession, base_dir: str, statements: str | list[st
     if not statements:
         raise ValueError("no SQL statement given")
     result = None
-    for statement in statements:
-        result = spark.sql(statement)
+    for number, statement in enumerate(statements, 1):
+        try:
+            result = spark.sql(statement)
+        except PySparkException as error:
+            raise ValueError(f"statement {number} of {len(statements)} failed: {statement}") from error
     return result

@@ -11,6 +11,7 @@ equal to the batch result.
 from __future__ import annotations
 
 import logging
+import uuid
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,33 +37,26 @@ def store_table(df: DataFrame, schema: T.StructType, table: str,
                 database: str = DEFAULT_DATABASE, fmt: str = "parquet") -> str:
     """Create or replace ``database.table`` with exactly ``schema`` and the rows of ``df``.
 
-    The database is created when missing.  Replacing drops the old content, so
-    running a job twice leaves the same table.  Returns the qualified name.
+    The database is created when missing.  Each call writes a folder of its own and then
+    points the table at it.  So writers don't touch each other's files, a reader keeps the
+    version it began with, and a failed write changes nothing.  Folders of earlier versions
+    stay for readers; a retention job may remove them.  Returns the qualified name.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
     name = qualified(database, table)
-    data = df.to(schema)
-    if not spark.catalog.tableExists(name):
-        location = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
-        if not _has_files(spark, location):
-            data.write.format(fmt).saveAsTable(name)
-            return name
-        # Stored by an earlier session whose catalog did not keep it: attach the
-        # folder as the table again, then replace its content below.
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} LOCATION '{location}'")
-    data.write.insertInto(name, overwrite=True)
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    location = f"{root}/{table}-versions/{uuid.uuid4().hex}"
+    df.to(schema).write.format(fmt).save(location)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes != df.to(schema).dtypes:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {fmt} LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
     return name
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
-
-
 def read_table_guarded(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
     """Rows of a stored table; a warning and zero rows of ``schema`` when it does not exist yet."""
     if not spark.catalog.tableExists(name):
@@ -146,10 +140,15 @@ def warehouse_files(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Da
 
 
 def run_sql(spark: SparkSession, text: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Run a user's SQL text (Spark dialect) with the stored tables' database as the default."""
-    if spark.catalog.databaseExists(database):
-        spark.catalog.setCurrentDatabase(database)
-    return spark.sql(text)
+    """Run a user's SQL text (Spark dialect) with the stored tables' database as the default.
+
+    It runs in a session of its own: temporary views of the caller can't hide a stored
+    table of the same name, and the caller's current database stays as it is.
+    """
+    own = spark.newSession()
+    if own.catalog.databaseExists(database):
+        own.catalog.setCurrentDatabase(database)
+    return own.sql(text)
 
 
 def iceberg_catalog_conf(name: str, uri: str, warehouse: str, **options: str) -> dict[str, str]:

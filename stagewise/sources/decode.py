@@ -1,6 +1,8 @@
 """Decoding message text into typed rows.
 
-The payload is parsed once into a VARIANT with ``try_parse_json`` and every
+The payload is parsed once into a VARIANT with ``try_parse_json``.  The parser stops
+after the first value, so the text is parsed as the only element of a list: text
+after the object then makes it invalid.  Every
 declared field is type-checked JVM-side with ``schema_of_variant``: a string
 field must hold a JSON string, a measure a JSON number, and either may be
 missing or null.  ``from_json`` cannot enforce this (it silently turns a number
@@ -27,9 +29,13 @@ INVALID_MODES = ("drop", "fail")
 
 def _type_ok(spec: TopicSpec) -> Column:
     """True when the payload is one JSON object whose declared fields have the right JSON types."""
-    ok = F.coalesce(F.expr("schema_of_variant(__payload)").startswith("OBJECT"), F.lit(False))
+    first = F.expr("schema_of_variant(variant_get(__payload, '$[0]'))").startswith("OBJECT")
+    ok = F.coalesce(first, F.lit(False)) & F.expr("variant_get(__payload, '$[1]') IS NULL")
+    # a text that closes the list itself is rare, and only such a text is parsed once more
+    closes = F.col("value").rlike(r"\}\s*\]")
+    ok = ok & F.when(closes, F.expr("try_parse_json(concat('{\"v\":', value, '}')) IS NOT NULL")).otherwise(True)
     for name in spec.fields:
-        kind = F.expr(f"schema_of_variant(variant_get(__payload, '$.{name}'))")
+        kind = F.expr(f"schema_of_variant(variant_get(__payload, '$[0].{name}'))")
         if name in spec.number_fields:
             good = kind.rlike(_NUMBER_TYPES)
         else:
@@ -39,7 +45,7 @@ def _type_ok(spec: TopicSpec) -> Column:
 
 
 def with_payload(messages: DataFrame, spec: TopicSpec) -> DataFrame:
-    """Add ``__payload`` (VARIANT, NULL when not JSON) and ``is_valid`` columns.
+    """Add ``__payload`` (a one-element list as VARIANT, NULL when not JSON) and ``is_valid`` columns.
 
     The text is parsed exactly once per row.  The parse sits in a one-element
     ``explode``: a later filter on ``is_valid`` cannot be pushed below the
@@ -48,7 +54,7 @@ def with_payload(messages: DataFrame, spec: TopicSpec) -> DataFrame:
     declared field).
     """
     parsed = messages.select(
-        *messages.columns, F.explode(F.array(F.expr("try_parse_json(value)"))).alias("__payload")
+        *messages.columns, F.explode(F.array(F.expr("try_parse_json(concat('[', value, ']'))"))).alias("__payload")
     )
     return parsed.withColumn("is_valid", F.coalesce(_type_ok(spec), F.lit(False)))
 
@@ -57,7 +63,7 @@ def _typed_fields(spec: TopicSpec) -> list[Column]:
     cols = []
     for name in spec.fields:
         target = "double" if name in spec.number_fields else "string"
-        cols.append(F.expr(f"try_variant_get(__payload, '$.{name}', '{target}')").alias(name))
+        cols.append(F.expr(f"try_variant_get(__payload, '$[0].{name}', '{target}')").alias(name))
     return cols
 
 
@@ -113,8 +119,8 @@ def classify(messages: DataFrame, spec: TopicSpec) -> DataFrame:
     side by side.  Rows landed twice are kept.
     """
     parsed = with_payload(messages, spec)
-    time_text = F.expr(f"try_variant_get(__payload, '$.{spec.time_field}', 'string')")
-    equipment = F.expr(f"try_variant_get(__payload, '$.{spec.equipment_field}', 'string')")
+    time_text = F.expr(f"try_variant_get(__payload, '$[0].{spec.time_field}', 'string')")
+    equipment = F.expr(f"try_variant_get(__payload, '$[0].{spec.equipment_field}', 'string')")
     return parsed.select(
         F.lit(spec.topic).alias("topic"),
         *MESSAGE_COLUMNS,

@@ -74,6 +74,10 @@ ALL_TOPICS = (PROCESS_EVENTS, SENSOR_A, SENSOR_B)
 TOPICS_BY_NAME = {spec.topic: spec for spec in ALL_TOPICS}
 
 
+#: A table of fewer scan splits (about 1 GB at the default split size) counts as small.
+SMALL_TABLE_SPLITS = 8
+
+
 def table_path(base_dir: str, spec: TopicSpec) -> str:
     return f"{base_dir.rstrip('/')}/{spec.table}.parquet"
 
@@ -81,13 +85,12 @@ def table_path(base_dir: str, spec: TopicSpec) -> str:
 def read_messages(spark: SparkSession, base_dir: str, spec: TopicSpec) -> DataFrame:
     """Batch read of a landed message table (all offsets, as delivered).
 
-    Decoding is CPU-bound, so a table stored in fewer splits than the cluster
-    has cores is spread over all of them first.  A large table already scans in
-    many splits and is read as it is, with no extra exchange.
+    Decoding is CPU-bound, so a small table, stored in a few splits, is spread over the
+    cores first.  A larger one is read as it is, with no extra exchange.
     """
     df = spark.read.parquet(table_path(base_dir, spec)).select(*MESSAGE_COLUMNS)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, SMALL_TABLE_SPLITS):
         df = df.repartition(cores)
     return df
 

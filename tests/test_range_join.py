@@ -24,7 +24,7 @@ intervals_st = st.lists(st.tuples(keys, offsets, st.integers(-5_000, 40_000_000)
 points_st = st.lists(st.tuples(keys, offsets), max_size=40)
 plans = st.builds(BinPlan, width_seconds=st.sampled_from([1.0, 10.0, 60.0]),
                   max_bins=st.sampled_from([2, 4, 16]), levels=st.sampled_from([2, 3, 5]),
-                  broadcast_rows=st.sampled_from([0, 1_000_000]), salt_buckets=st.sampled_from([1, 3]))
+                  salt_buckets=st.sampled_from([1, 3]))
 
 
 def _t(ms: int) -> dt.datetime:
