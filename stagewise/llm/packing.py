@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from array import array
 from collections import defaultdict
 
 import numpy as np
@@ -28,7 +29,7 @@ from stagewise.llm.tables import stored
 CAPACITY = 2048
 SEPARATOR = 0
 #: Encoded words kept by a Python worker.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 #: The byte-level vocabulary's split pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -49,7 +50,8 @@ class WordEncoder(dict):
         self._codec = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._codec.encode(text, allowed_special="all"), "<u4").tobytes()
+        ids = self._codec.encode(text, allowed_special="all") if END_OF_TEXT in text else self._codec.encode_ordinary(text)
+        return array("I", ids).tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= CACHED_WORDS:
