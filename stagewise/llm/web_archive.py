@@ -92,7 +92,7 @@ def page_records(page_id: int, url: str | None, html: str, digest: str, refers_t
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", min_bytes: int = 0,
-                   limit: int = SEGMENT_BYTES, compression: str = "none") -> None:
+                   limit: int = SEGMENT_BYTES, compression: str = "gzip") -> None:
     """Write a record for each row of ``pages(page_id, url, html)`` below ``path``.
 
     Of pages with equal payloads of at least ``min_bytes`` that with the largest page_id is the response and the
