@@ -188,10 +188,21 @@ def test_quality_counts_and_verdicts(spark, docs, texts, nothing):
     assert quality_rules.judge_quality(docs, quality_rules.fit_quality_model(nothing, labels.limit(0))).where("kept = base_failed").count() == 0
 
 
-def test_kneser_ney_gives_distributions():
-    grams, counts = np.unique(RANDOM.integers(0, 4 ** 3, 500) & RANDOM.integers(0, 4 ** 3, 500), return_counts=True)
-    chances = perplexity.kneser_ney(grams, counts, classes=4, order=3)
-    assert np.allclose(chances.sum(axis=-1), 1, atol=1e-4) and chances.min() > 0
+def test_kneser_ney_gives_distributions(spark):
+    texts = [*(prose(60) for _ in range(5)), "", None, "é" * 9]
+    model = perplexity.kneser_ney(perplexity.count_grams(spark.createDataFrame([(t,) for t in texts], "text string")))
+    weights = {r.key: r.weight for r in model.collect()}
+    for context in (b"\n\n\n\n", b"\n\n\na", b"ab c", b"zzzz", b"zz a", texts[0].encode()[5:9]):
+        grams = (int.from_bytes(context, "big") << 8) + np.arange(256)
+        logs = sum(np.array([weights.get(k, 0) for k in keys.tolist()]) for keys in perplexity.weight_keys(grams))
+        assert np.isclose((np.exp(logs) / 256).sum(), 1, atol=1e-4)
+
+
+def test_losses_do_not_depend_on_shards(spark, docs):
+    docs = docs.select("doc_id", "lang", "text")
+    model = perplexity.kneser_ney(perplexity.count_grams(docs))
+    few, many = (sorted((r.doc_id or -1, r.size, round(r.loss, 3)) for r in perplexity.text_losses(docs, model, n).collect()) for n in (10**6, 2000))
+    assert len(few) == docs.count() and np.allclose(few, many, atol=0.01)
 
 
 def test_perplexity_rejects_what_trusted_texts_are_not_like(spark, docs, nothing):
