@@ -146,7 +146,9 @@ def judge_perplexity(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["lang"].alias("lang"), docs["text"].alias("text"))
     trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(THRESHOLD_STEP)) == 0
-    weights = kneser_ney(count_grams(docs.where("text is not null").join(trusted.where(~aside), "doc_id", "left_semi")))
+    # the trusted ids grow with the corpus, so small and large inputs alike take the join that needs no broadcast
+    counted = docs.where("text is not null").join(trusted.where(~aside).hint("merge"), "doc_id", "left_semi")
+    weights = kneser_ney(count_grams(counted))
     losses = stored(text_losses(docs, weights))
     good = losses.join(trusted.where(aside), "doc_id", "left_semi").where("size > 0")
     typical = F.sum("loss") / F.sum("size")
