@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 DEFAULT_DATABASE = "plant_telemetry"
 SUMMARY_TABLE = "product_summary"
 DETAIL_TABLE = "product_sensor_events"
+#: What other systems pick up: quarantined messages, alerts and changes.
+FEEDS_DATABASE = "plant_telemetry_feeds"
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +59,11 @@ def store_table(df: DataFrame, schema: T.StructType, table: str,
     return name
 
 
+def store_feed(rows: DataFrame, table: str, database: str = FEEDS_DATABASE) -> DataFrame:
+    """Store ``rows`` as the whole content of a feed's table and read them back; a retry repeats nothing."""
+    return rows.sparkSession.table(store_table(rows, rows.schema, table, database))
+
+
 def read_table_guarded(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
     """Rows of a stored table; a warning and zero rows of ``schema`` when it does not exist yet."""
     if not spark.catalog.tableExists(name):
