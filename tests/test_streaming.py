@@ -143,3 +143,13 @@ def test_compacted_store_still_equals_batch_after_each_batch(spark, odd, chunked
     for b, bound in enumerate(bounds):
         assert_same(tables.summary.current(before=b + 1), _prefix(spark, odd, bound).product_summary())
     assert tables.summary._bases() == [1, 3]
+
+
+def test_batch_without_messages_is_listed_and_changes_nothing(spark, odd, tmp_path):
+    tables = SummaryTables(spark, str(tmp_path / "quiet"), keep_detail=True)
+    messages = read_all_messages(spark, odd)
+    tables.process_batch(messages, 0)
+    products, details = _rows(tables.current_summary()), _rows(tables.current_detail())
+    tables.process_batch(messages.limit(0), 1)
+    assert products and _rows(tables.current_summary()) == products and _rows(tables.current_detail()) == details
+    assert [(r.snapshot_id, r.total_records) for r in tables.snapshots().collect()] == [(0, len(products)), (1, len(products))]
