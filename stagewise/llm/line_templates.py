@@ -1,8 +1,9 @@
 """Lines that recur across documents but for a few variable fields, found with a log-template tree.
 
-The tree has a fixed depth: a line's number of tokens, then its first tokens.  Fields with digits
-count as variable from the start.  Within a leaf, a token that few documents have at its position
-is a variable field too, and what stays constant is the line's template.  A template that many documents
+The tree has a fixed depth: a line's number of tokens, then its first tokens, in which those with digits count as one.
+Within a leaf, the documents that have a token at its position are counted.  A line has two templates.  The narrow one
+keeps every token that enough documents have.  The wide one keeps only the commonest tokens of the line, however
+large the leaf is, so that fields stay variable whose single values are common too.  A template that many documents
 have is boilerplate: it is kept in the first document and dropped from the others.
 """
 
@@ -17,6 +18,8 @@ LEADING_TOKENS = 3
 MIN_DOCUMENTS = 5
 #: The share of tokens that must be constant for a template to name one kind of line.
 CONSTANT_SHARE = 0.6
+#: A wide template is boilerplate if so many of the documents with its rarest token have all of it: common words alone don't make one.
+TOGETHER_SHARE = 0.5
 VARIABLE = "<*>"
 
 
@@ -40,16 +43,22 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, leading
     common = lines.join(leaves, "leaf", "left_semi")
     common = stored(common.select("doc_id", "line", "leaf", F.expr(masked.format(TOKENS)).alias("tokens")))
     fields = common.select("doc_id", "line", "leaf", F.posexplode("tokens").alias("position", "token"))
-    known = fields.select("leaf", "position", "token", "doc_id").distinct().groupBy("leaf", "position", "token").agg(F.count("*").alias("n"))
-    known = stored(known.where(F.col("n") >= min_documents).select("leaf", "position", "token", F.lit(True).alias("known")))
+    known = fields.where(F.col("token") != VARIABLE).select("leaf", "position", "token", "doc_id").distinct().groupBy("leaf", "position", "token").agg(F.count("*").alias("n"))
+    known = stored(known.where(F.col("n") >= min_documents))
     fields = fields.join(known, ["leaf", "position", "token"], "left")
-    field = F.struct("position", F.when(F.col("known"), F.col("token")).otherwise(VARIABLE).alias("token"))
-    templates = fields.groupBy("doc_id", "line", "leaf").agg(F.array_sort(F.collect_list(field)).alias("fields"))
-    share = F.expr(f"size(filter(fields, f -> f.token != '{VARIABLE}')) / size(fields)")
-    templates = stored(templates.where(share >= constant).select("doc_id", "line", F.concat_ws(" ", "fields.token").alias("template")))
-    boilerplate = templates.select("template", "doc_id").distinct().groupBy("template").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    boilerplate = stored(boilerplate.where(F.col("n") >= min_documents).select("template", "first"))
-    return templates.join(boilerplate, "template").where("doc_id != first").groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    field = F.struct("position", "token", F.coalesce("n", F.lit(0)).alias("n"))
+    found = fields.groupBy("doc_id", "line", "leaf").agg(F.array_sort(F.collect_list(field)).alias("fields"))
+    found = found.withColumn("judged", F.expr("fields.n"))
+    # the count of the rarest token that the wide template needs for its constant share
+    found = found.withColumn("rarest", F.expr(f"sort_array(judged, false)[int(ceil({constant} * size(judged))) - 1]"))
+    found = found.where(F.col("rarest") >= min_documents)
+    template = f"struct(xxhash64(transform(fields, f -> if(f.n >= {{}}, f.token, '{VARIABLE}'))) as template, bigint({{}}) as needed)"
+    narrow, wide = template.format(min_documents, min_documents), template.format("rarest", f"greatest({min_documents}, ceil({TOGETHER_SHARE} * rarest))")
+    templates = stored(found.select("doc_id", "line", "leaf", F.expr(f"inline(array_distinct(array({narrow}, {wide})))")))
+    keys = ["leaf", "template", "needed"]
+    boilerplate = templates.select(*keys, "doc_id").distinct().groupBy(keys).agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    boilerplate = stored(boilerplate.where("n >= needed").select(*keys, "first"))
+    return templates.join(boilerplate, keys).where("doc_id != first").groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
 
 
 def without_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

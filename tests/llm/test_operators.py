@@ -125,6 +125,19 @@ def test_recurring_lines(spark, nothing):
     assert line_templates.without_recurring_lines(nothing).count() == 0
 
 
+def dropped_lines(spark, lines: list[str]) -> int:
+    """How many of the lines go, each in a document of its own."""
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return line_templates.without_recurring_lines(rows).agg({"n_dropped_lines": "sum"}).first()[0]
+
+
+def test_common_values_do_not_hide_a_recurring_line(spark):
+    footers = [f"Posted to our site in {'abcdefgh'[k % 8]} by {'stuvwxyz'[k // 8 % 8]}{'klmnopqrst'[k // 64 % 10]}" for k in range(4000)]
+    assert dropped_lines(spark, footers) == 3999
+    rare = [f"Posted to our friends near {'ABCDEFGH'[k % 8]} for {'STUVWXYZ'[k // 8]}" for k in range(64)]
+    assert dropped_lines(spark, footers + rare) == 3999 + 63
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs, nothing, texts):
     from tokenizers import Tokenizer
 
