@@ -35,15 +35,14 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, leading
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = lines.withColumn("tokens", F.expr(TOKENS)).where(r"content rlike '\\S'")
-    masked = rf"transform({{}}, t -> if(t rlike '[0-9]', '{VARIABLE}', t))"
-    leaf = F.xxhash64(F.size("tokens"), F.expr(masked.format(f"slice(tokens, 1, {leading})")))
+    leaf = F.xxhash64(F.size("tokens"), F.expr(f"transform(slice(tokens, 1, {leading}), t -> if(t rlike '[0-9]', '{VARIABLE}', t))"))
     lines = lines.select("doc_id", "line", leaf.alias("leaf"), "content")
     # the small tables are stored, so that a join deals out both sides anew and Spark can split a very common key
     leaves = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf"))
     common = lines.join(leaves, "leaf", "left_semi")
-    common = stored(common.select("doc_id", "line", "leaf", F.expr(masked.format(TOKENS)).alias("tokens")))
+    common = stored(common.select("doc_id", "line", "leaf", F.expr(TOKENS).alias("tokens")))
     fields = common.select("doc_id", "line", "leaf", F.posexplode("tokens").alias("position", "token"))
-    known = fields.where(F.col("token") != VARIABLE).select("leaf", "position", "token", "doc_id").distinct().groupBy("leaf", "position", "token").agg(F.count("*").alias("n"))
+    known = fields.select("leaf", "position", "token", "doc_id").distinct().groupBy("leaf", "position", "token").agg(F.count("*").alias("n"))
     known = stored(known.where(F.col("n") >= min_documents))
     fields = fields.join(known, ["leaf", "position", "token"], "left")
     field = F.struct("position", "token", F.coalesce("n", F.lit(0)).alias("n"))

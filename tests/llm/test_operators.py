@@ -138,6 +138,13 @@ def test_common_values_do_not_hide_a_recurring_line(spark):
     assert dropped_lines(spark, footers + rare) == 3999 + 63
 
 
+def test_lines_full_of_numbers_go_if_they_recur(spark):
+    # made up for the test
+    assert dropped_lines(spark, ["Tel: 030 123456 Fax: 030 123457"] * 9) == 8
+    assert dropped_lines(spark, ["Page 3 of 10"] * 9 + ["2024"] * 6) == 13
+    assert dropped_lines(spark, [f"{k} {k + 1} {k + 2} {k + 3} {k + 4}" for k in range(20)]) == 0
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs, nothing, texts):
     from tokenizers import Tokenizer
 
