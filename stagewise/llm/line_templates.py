@@ -23,8 +23,8 @@ TOGETHER_SHARE = 0.5
 VARIABLE = "<*>"
 
 
-#: Tokens are what spaces separate; a split at one plain character needs no regular expression.
-TOKENS = "array_remove(split(content, ' '), '')"
+#: Tokens are what white space separates; a split at one plain character needs no regular expression.
+TOKENS = r"array_remove(split(translate(content, '\t\u000B\u000C\r', '    '), ' '), '')"
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, leading: int = LEADING_TOKENS,

@@ -145,6 +145,11 @@ def test_lines_full_of_numbers_go_if_they_recur(spark):
     assert dropped_lines(spark, [f"{k} {k + 1} {k + 2} {k + 3} {k + 4}" for k in range(20)]) == 0
 
 
+def test_tabs_separate_tokens(spark):
+    lines = ["Copyright {} Acme Inc".format(2000 + k).replace(" ", " \t\x0b\f\r"[k % 5]) for k in range(20)]
+    assert dropped_lines(spark, lines) == 19
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs, nothing, texts):
     from tokenizers import Tokenizer
 
