@@ -16,7 +16,7 @@ from stagewise.llm.tables import stored
 
 LEADING_TOKENS = 3
 MIN_DOCUMENTS = 5
-#: The share of tokens that must be constant for a template to name one kind of line.
+#: The share of tokens after the leading ones, which a leaf's lines have in common anyway, that must be constant in a template.
 CONSTANT_SHARE = 0.6
 #: A wide template is boilerplate if so many of the documents with its rarest token have all of it: common words alone don't make one.
 TOGETHER_SHARE = 0.5
@@ -47,9 +47,10 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, leading
     fields = fields.join(known, ["leaf", "position", "token"], "left")
     field = F.struct("position", "token", F.coalesce("n", F.lit(0)).alias("n"))
     found = fields.groupBy("doc_id", "line", "leaf").agg(F.array_sort(F.collect_list(field)).alias("fields"))
-    found = found.withColumn("judged", F.expr("fields.n"))
-    # the count of the rarest token that the wide template needs for its constant share
-    found = found.withColumn("rarest", F.expr(f"sort_array(judged, false)[int(ceil({constant} * size(judged))) - 1]"))
+    found = found.withColumn("judged", F.expr(f"slice(fields.n, {leading + 1}, size(fields))"))
+    # the count of the rarest token that the wide template needs for its constant share; a line of leading tokens needs them all
+    rarest = f"if(size(judged) = 0, array_min(fields.n), get(sort_array(judged, false), int(ceil({constant} * size(judged))) - 1))"
+    found = found.withColumn("rarest", F.expr(rarest))
     found = found.where(F.col("rarest") >= min_documents)
     template = f"struct(xxhash64(transform(fields, f -> if(f.n >= {{}}, f.token, '{VARIABLE}'))) as template, bigint({{}}) as needed)"
     narrow, wide = template.format(min_documents, min_documents), template.format("rarest", f"greatest({min_documents}, ceil({TOGETHER_SHARE} * rarest))")

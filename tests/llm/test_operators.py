@@ -150,6 +150,12 @@ def test_tabs_separate_tokens(spark):
     assert dropped_lines(spark, lines) == 19
 
 
+def test_a_common_opening_alone_does_not_recur(spark):
+    sentences = [f"It was a {a}{b} {b}{a}." for a in "bcdfg" for b in "hjkl"]
+    assert dropped_lines(spark, sentences) == 0
+    assert dropped_lines(spark, [*sentences, *["It was a cold night."] * 6, *[f"Chapter {k}" for k in range(9)]]) == 5
+
+
 def test_packing_is_gapless_and_keeps_every_token(docs, nothing, texts):
     from tokenizers import Tokenizer
 
