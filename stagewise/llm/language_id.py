@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagewise.llm.batches import map_texts, text_bytes
+from stagewise.llm.tables import stored
 
 UNDETERMINED = "und"
-#: The training sample: so many windows of each language, for so many languages at most, of so many characters.
+#: The training sample: so many windows of each language, of so many characters.
 WINDOWS_PER_LANGUAGE = 1500
-MAX_LANGUAGES = 64
 WINDOW = 64
 HIDDEN = 8
 #: Positions that a scoring step reads in a row; texts are cut into spans of this length.
@@ -146,14 +146,13 @@ def fit_language_model(docs: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE
     language are no examples.  Without any example the model knows no language.
     """
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"), docs[lang].alias("lang")).where("text is not null and lang is not null")
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not counts:
+    counts = stored(rows.groupBy("lang").agg(F.count("*").alias("n")))
+    languages = sorted(r["lang"] for r in counts.collect())
+    if not languages:
         return LanguageModel([])
-    languages = sorted(r["lang"] for r in counts)
-    rate = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, per_language / r["count"]))])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_003)) / 1_000_003
     at = F.pmod(F.xxhash64("doc_id", F.lit("window")), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1) + 1
-    sample = rows.where(draw < rate[F.col("lang")]).select("doc_id", "lang", F.substring("text", at.cast("int"), F.lit(WINDOW)).alias("text"))
+    sample = rows.join(F.broadcast(counts), "lang").where(draw < per_language / F.col("n")).select("doc_id", "lang", F.substring("text", at.cast("int"), F.lit(WINDOW)).alias("text"))
     sample = sample.toPandas().sort_values(["doc_id", "text"])
     cut = np.random.default_rng(7).integers(4, 4 * WINDOW, len(sample))  # some examples are as short as short texts
     windows = [(t.encode()[:n] + b" " * WINDOW)[:WINDOW] for t, n in zip(sample["text"], cut)]

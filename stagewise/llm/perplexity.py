@@ -26,7 +26,6 @@ PRIOR_BYTES = 200
 #: Thresholds: this quantile of a language's trusted texts that the model hasn't counted, raised by the margin (in nats a byte).
 QUANTILE = 0.99
 MARGIN = 0.05
-MAX_LANGUAGES = 64
 #: One trusted text in so many sets thresholds instead of adding to the counts: a model knows its own texts too well.
 THRESHOLD_STEP = 5
 _TEXT_BITS = 24
@@ -152,17 +151,13 @@ def judge_perplexity(docs: DataFrame, labels: DataFrame, quantile: float = QUANT
     losses = stored(text_losses(docs, weights))
     good = losses.join(trusted.where(aside), "doc_id", "left_semi").where("size > 0")
     typical = F.sum("loss") / F.sum("size")
-    means = {r["lang"]: r["typical"] for r in good.groupBy("lang").agg(typical.alias("typical"), F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()}
-    overall = good.agg(typical.alias("typical")).first()["typical"]
-
-    def by_language(values: dict, other: float):
-        pairs = [F.lit(x) for lang, value in values.items() if lang is not None for x in (lang, float(value))]
-        return F.coalesce(F.create_map(*pairs)[F.col("lang")], F.lit(other)) if pairs else F.lit(other)
-
-    prior = by_language(means, overall or 0.0)
+    overall = good.agg(typical.alias("typical")).first()["typical"] or 0.0
+    means = stored(good.where("lang is not null").groupBy("lang").agg(typical.alias("typical")))
+    prior = F.coalesce("typical", F.lit(overall))
     steady = ((F.col("loss") + PRIOR_BYTES * prior) / (F.col("size") + PRIOR_BYTES)).alias("steady")
     tail = F.percentile_approx("steady", quantile, 10_000).alias("tail")
-    good = good.select("lang", steady)
-    tails = {r["lang"]: r["tail"] for r in good.where(F.col("lang").isin([x for x in means if x])).groupBy("lang").agg(tail).collect()}
-    limit = by_language(tails, good.agg(tail).first()["tail"] or float("inf")) + margin
-    return losses.select("doc_id", "lang", F.exp(steady).alias("perplexity"), F.exp(limit).alias("threshold"), (steady <= limit).alias("kept"))
+    good = good.join(F.broadcast(means), "lang", "left").select("lang", steady)
+    limits = stored(means.join(good.groupBy("lang").agg(tail), "lang"))
+    limit = F.coalesce("tail", F.lit(good.agg(tail).first()["tail"] or float("inf"))) + margin
+    judged = losses.join(F.broadcast(limits), "lang", "left")
+    return judged.select("doc_id", "lang", F.exp(steady).alias("perplexity"), F.exp(limit).alias("threshold"), (steady <= limit).alias("kept"))

@@ -197,6 +197,21 @@ def test_language_of_held_out_texts(spark, nothing):
     assert {r.lang_pred for r in language_id.identify_languages(docs, unknowing).collect()} == {"und"}
 
 
+def test_every_labelled_language_is_learned(spark):
+    pairs = [a + b for a in "abcdefghij" for b in "klmnopq"]
+    rows = spark.createDataFrame([(30 * k + n, prose(30, pair), pair, "") for k, pair in enumerate(pairs) for n in range(30)], DOCS)
+    model = language_id.fit_language_model(rows)
+    assert model.languages == pairs
+    found = language_id.identify_languages(rows, model).join(rows, "doc_id")
+    assert found.where("lang_pred = lang").count() > 0.95 * 30 * len(pairs)
+
+
+def test_every_language_has_its_own_threshold(spark):
+    rows = spark.createDataFrame([(20 * k + n, prose(20), f"l{k:02}", "") for k in range(70) for n in range(20)], DOCS)
+    found = perplexity.judge_perplexity(rows, rows.selectExpr("doc_id", "1 as quality"))
+    assert found.select("lang", "threshold").distinct().count() == 70 == found.select("threshold").distinct().count()
+
+
 def test_quality_counts_and_verdicts(spark, docs, texts, nothing):
     labels = spark.createDataFrame([(k, k % 2) for k in range(300)], "doc_id long, quality int")
     # made-up junk: words with signs behind them
