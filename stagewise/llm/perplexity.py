@@ -8,6 +8,7 @@ joined with one bounded shard of the weights after another, and the shards' sums
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -23,11 +24,11 @@ ORDER = 5
 SHARD_WEIGHTS = 1 << 22
 #: A text is judged as if it went on for so many bytes in its language's typical way, which steadies short texts.
 PRIOR_BYTES = 200
-#: Thresholds: this quantile of a language's trusted texts that the model hasn't counted, raised by the margin (in nats a byte).
+#: Thresholds: this quantile of a language's trusted texts, raised by the margin (in nats a byte).
 QUANTILE = 0.99
 MARGIN = 0.05
-#: One trusted text in so many sets thresholds instead of adding to the counts: a model knows its own texts too well.
-THRESHOLD_STEP = 5
+#: Thresholds come from all trusted texts, each scored by a model of the other folds: a model knows its own texts too well.
+FOLDS = 2
 _TEXT_BITS = 24
 _GRAM_BITS = 8 * ORDER
 
@@ -60,6 +61,11 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return map_texts(texts.select("text"), build, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def _added(counts: list[DataFrame]) -> DataFrame:
+    """The counts of several sets of texts as those of all their texts."""
+    return reduce(DataFrame.union, counts).groupBy("gram").agg(F.sum("n").alias("n")) if len(counts) > 1 else counts[0]
+
+
 def _last(size: int) -> Column:
     return F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
 
@@ -138,18 +144,19 @@ def text_losses(docs: DataFrame, weights: DataFrame, shard_weights: int = SHARD_
 def judge_perplexity(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
     """``(doc_id, lang, perplexity, threshold, kept)`` per row of ``docs(doc_id, text, lang)``; perplexities are per byte.
 
-    Trusted texts are those that ``labels(doc_id, quality)`` call good.  The model counts most of them, and the others set the
-    thresholds.  A null language, or one without such texts, takes the threshold of all of them together; without any,
+    Trusted texts are those that ``labels(doc_id, quality)`` call good.  The model counts all of them.  They also set the
+    thresholds, scored by models that haven't counted them.  A null language, or one without such texts, takes the threshold of all of them together; without any,
     everything is kept.  A null or empty text has its language's typical perplexity.
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["lang"].alias("lang"), docs["text"].alias("text"))
     trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    aside = F.pmod(F.xxhash64("doc_id"), F.lit(THRESHOLD_STEP)) == 0
     # the trusted ids grow with the corpus, so small and large inputs alike take the join that needs no broadcast
-    counted = docs.where("text is not null").join(trusted.where(~aside).hint("merge"), "doc_id", "left_semi")
-    weights = kneser_ney(count_grams(counted))
-    losses = stored(text_losses(docs, weights))
-    good = losses.join(trusted.where(aside), "doc_id", "left_semi").where("size > 0")
+    counted = stored(docs.where("text is not null").join(trusted.hint("merge"), "doc_id", "left_semi"))
+    folds = [counted.where(F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)) == k) for k in range(FOLDS)]
+    counts = [stored(count_grams(fold)) for fold in folds]
+    losses = stored(text_losses(docs, kneser_ney(_added(counts))))
+    own = [text_losses(fold, kneser_ney(_added(counts[:k] + counts[k + 1:]))) for k, fold in enumerate(folds)]
+    good = stored(reduce(DataFrame.union, own).where("size > 0"))
     typical = F.sum("loss") / F.sum("size")
     overall = good.agg(typical.alias("typical")).first()["typical"] or 0.0
     means = stored(good.where("lang is not null").groupBy("lang").agg(typical.alias("typical")))

@@ -212,6 +212,13 @@ def test_every_language_has_its_own_threshold(spark):
     assert found.select("lang", "threshold").distinct().count() == 70 == found.select("threshold").distinct().count()
 
 
+def test_a_single_trusted_text_sets_its_languages_threshold(spark):
+    rows = [(k, prose(20), "aa", "") for k in range(20)] + [(100 + k, prose(20, "uvwxyz"), f"r{k}", "") for k in range(8)]
+    rows = spark.createDataFrame(rows, DOCS)
+    found = perplexity.judge_perplexity(rows, rows.selectExpr("doc_id", "1 as quality"))
+    assert found.select("threshold").distinct().count() == 9
+
+
 def test_quality_counts_and_verdicts(spark, docs, texts, nothing):
     labels = spark.createDataFrame([(k, k % 2) for k in range(300)], "doc_id long, quality int")
     # made-up junk: words with signs behind them
