@@ -15,6 +15,7 @@ from stagewise.llm import (
     perplexity,
     quality_rules,
     repeated_passages,
+    source_mixing,
     unigram_pieces,
     vector_search,
     web_archive,
@@ -23,6 +24,8 @@ from stagewise.llm.tables import shared_folder
 
 #: One vector in so many is a query of the search.
 QUERY_STEP = 20
+#: Weights of the sources in a mix, in turn.
+MIX_WEIGHTS = (5, 2, 1)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -86,3 +89,10 @@ def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text without recurring lines."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     return line_templates.without_recurring_lines(docs)
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document a mix of the sources by weight takes."""
+    docs = _table(spark, base_dir, "documents")
+    plan = source_mixing.plan_mix(docs, source_mixing.cycled_weights(docs, MIX_WEIGHTS))
+    return source_mixing.mixed_words(plan, source_mixing.deal_to_shards(plan))
