@@ -7,6 +7,8 @@ network is trained here, by backpropagation through time in numpy, on short wind
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,10 +21,15 @@ UNDETERMINED = "und"
 #: The training sample: so many windows of each language, of so many characters.
 WINDOWS_PER_LANGUAGE = 1500
 WINDOW = 64
+#: Windows in the whole sample, at least.
+LEAST_WINDOWS = 6000
 HIDDEN = 8
 #: Positions that a scoring step reads in a row; texts are cut into spans of this length.
 SPAN = 128
 SPANS_AT_ONCE = 2048
+#: A text in a known language scores at least so much of the typical score, or so many times an even guess among all.
+LEAST_OF_TYPICAL = 1 / 3
+LEAST_OF_GUESS = 1.2
 
 
 def _steps(inputs: np.ndarray, recurrent: np.ndarray, codes: np.ndarray, keep: list | None = None) -> np.ndarray:
@@ -88,6 +95,18 @@ class LanguageModel:
         ahead, behind = _steps(left_in, left, codes, keep[0]), _steps(right_in, right, codes[::-1], keep[1])[::-1]
         return from_left @ ahead + from_right @ behind + bias, ahead, behind
 
+    def gradients(self, codes: np.ndarray, truth: np.ndarray) -> list[np.ndarray]:
+        """Slopes of the mean loss over all positions of ``codes`` ``(steps, rows)``, one array for each of the weights."""
+        keep: tuple[list, list] = ([], [])
+        scores, ahead, behind = self._scores(codes, keep)
+        errors = _softmax(scores, 1)
+        errors[:, truth, np.arange(len(truth))] -= 1
+        errors /= codes.size
+        _, left, _, right, from_left, from_right, _ = self.weights
+        return [*_backward(left, codes, keep[0], from_left.T @ errors),
+                *_backward(right, codes[::-1], keep[1], (from_right.T @ errors)[::-1]),
+                np.einsum("tlb,thb->lh", errors, ahead), np.einsum("tlb,thb->lh", errors, behind), errors.sum(axis=(0, 2))[:, None]]
+
     def train(self, windows: np.ndarray, labels: np.ndarray, rounds: int = 8, rows: int = 256, rate: float = 0.03, seed: int = 7) -> None:
         """Adam steps on ``(windows, WINDOW)`` bytes; each position is to show its window's label."""
         random = np.random.default_rng(seed)
@@ -96,18 +115,8 @@ class LanguageModel:
         for _ in range(rounds):
             order = random.permutation(len(windows))
             for at in range(0, len(order), rows):
-                codes, truth = windows[order[at:at + rows]].T, labels[order[at:at + rows]]
-                keep: tuple[list, list] = ([], [])
-                scores, ahead, behind = self._scores(codes, keep)
-                errors = _softmax(scores, 1)
-                errors[:, truth, np.arange(len(truth))] -= 1
-                errors /= codes.size
-                _, left, _, right, from_left, from_right, _ = self.weights
-                slopes = [*_backward(left, codes, keep[0], from_left.T @ errors),
-                          *_backward(right, codes[::-1], keep[1], (from_right.T @ errors)[::-1]),
-                          np.einsum("tlb,thb->lh", errors, ahead), np.einsum("tlb,thb->lh", errors, behind), errors.sum(axis=(0, 2))[:, None]]
                 done += 1
-                for k, slope in enumerate(slopes):
+                for k, slope in enumerate(self.gradients(windows[order[at:at + rows]].T, labels[order[at:at + rows]])):
                     mean[k] = 0.9 * mean[k] + 0.1 * slope
                     spread[k] = 0.99 * spread[k] + 0.01 * slope * slope
                     step = (mean[k] / (1 - 0.9 ** done)) / (np.sqrt(spread[k] / (1 - 0.99 ** done)) + 1e-8)
@@ -140,9 +149,9 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE, doc_id: str = "doc_id",
                        text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Train on about ``per_language`` windows of each language of ``docs``, one window from a text.
+    """Train on a window from each of about ``per_language`` texts of every language of ``docs``.
 
-    Texts and positions are chosen by hash, so the sample is the same on every run.  Rows with a null text or
+    Where that makes few examples in all, texts give several windows each, since the network needs some hundred steps to learn.  Texts and positions are chosen by hash, so the sample is the same on every run.  Rows with a null text or
     language are no examples.  Without any example the model knows no language.
     """
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].alias("text"), docs[lang].alias("lang")).where("text is not null and lang is not null")
@@ -151,8 +160,11 @@ def fit_language_model(docs: DataFrame, per_language: int = WINDOWS_PER_LANGUAGE
     if not languages:
         return LanguageModel([])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_003)) / 1_000_003
-    at = F.pmod(F.xxhash64("doc_id", F.lit("window")), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1) + 1
-    sample = rows.join(F.broadcast(counts), "lang").where(draw < per_language / F.col("n")).select("doc_id", "lang", F.substring("text", at.cast("int"), F.lit(WINDOW)).alias("text"))
+    wanted = F.greatest(F.least("n", F.lit(per_language)), F.lit(LEAST_WINDOWS / len(languages)))
+    windows = F.floor(wanted / F.col("n") + draw).cast("int")
+    at = F.pmod(F.xxhash64("doc_id", F.lit("window"), "k"), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1) + 1
+    sample = rows.join(F.broadcast(counts), "lang").where(windows > 0)
+    sample = sample.withColumn("k", F.explode(F.sequence(F.lit(1), windows))).select("doc_id", "lang", F.substring("text", at.cast("int"), F.lit(WINDOW)).alias("text"))
     sample = sample.toPandas().sort_values(["doc_id", "text"])
     cut = np.random.default_rng(7).integers(4, 4 * WINDOW, len(sample))  # some examples are as short as short texts
     windows = [(t.encode()[:n] + b" " * WINDOW)[:WINDOW] for t, n in zip(sample["text"], cut)]
@@ -184,3 +196,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
 def held_out(doc_id: str = "doc_id"):
     """Whether a document is kept from training: a third of them, by the checksum of the id's text."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+
+
+def without_unknown_languages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` in one of the languages that its own ``lang`` labels teach.
+
+    Rows without a letter go, and so do those that score both far below labelled texts kept from training
+    and hardly above a guess, so that the limit falls as languages are added.  If no label can be learned, all rows with a
+    letter stay.
+    """
+    labelled = F.col("lang").isNotNull() & F.col("text").isNotNull()
+    model = fit_language_model(docs.where(~held_out()))
+    if not model.languages:
+        logging.getLogger(__name__).warning("no language labels to learn from: keeping every text with a letter")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = stored(identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED))
+    tested = found.join(docs.where(labelled & held_out()).select("doc_id").distinct(), "doc_id", "left_semi")
+    typical = tested.agg(F.percentile_approx("score", 0.5)).first()[0] or 0.0
+    known = found.where(F.col("score") >= min(LEAST_OF_TYPICAL * typical, LEAST_OF_GUESS / len(model.languages)))
+    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi")
