@@ -28,8 +28,9 @@ from stagewise.llm.tables import stored
 
 CAPACITY = 2048
 SEPARATOR = 0
-#: Encoded words kept by a Python worker.
+#: Encoded words kept by a Python worker, of so many characters at most: about 200 MB.
 CACHED_WORDS = 600_000
+LONGEST_CACHED = 32
 #: The byte-level vocabulary's split pattern.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -56,7 +57,9 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = found = None if not word or word[0].isspace() else self._ids(" " + word)
+        found = None if not word or word[0].isspace() else self._ids(" " + word)
+        if len(word) <= LONGEST_CACHED:
+            self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 
 from stagewise.llm.batches import map_texts
 
-#: Segmented words kept by a Python worker.
+#: Segmented words kept by a Python worker, of so many characters at most: about 100 MB.
 CACHED_WORDS = 300_000
+LONGEST_CACHED = 32
 #: How much less likely than the rarest piece a byte piece is, in nats.
 BYTE_PENALTY = 10.0
 MARKER = "▁"
@@ -168,6 +169,9 @@ def encode_texts(docs: DataFrame, trie: PieceTrie, doc_id: str = "doc_id", text:
         if fresh:
             _cache.update(zip(fresh, trie.segment([b" " + w.encode() for w in fresh])))
         ids = [b"".join(map(_cache.__getitem__, w)) for w in words]
+        for word in fresh:
+            if len(word) > LONGEST_CACHED:
+                del _cache[word]
         restored = [trie.decode(np.frombuffer(i, "<i4")) == t for i, t in zip(ids, texts)]
         counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")))
