@@ -12,15 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stagewise.llm import language_id, line_templates, near_duplicates, packing, repeated_passages
 from stagewise.llm.tables import stored
 
-#: Texts whose best language is less likely than this are in none that the corpus knows.
-MIN_LANGUAGE_SCORE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without a letter or in no known language."""
-    found = language_id.identify_languages(docs, language_id.fit_language_model(docs))
-    known = found.where((found.lang_pred != language_id.UNDETERMINED) & (found.score >= MIN_LANGUAGE_SCORE))
-    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi")
+    return language_id.without_unknown_languages(docs)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
