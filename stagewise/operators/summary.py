@@ -15,7 +15,7 @@ one shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagewise.functions.flags import any_flag, non_running_status
@@ -76,6 +76,46 @@ def stage_summary(stage: Stage, completed: DataFrame, pairs: DataFrame) -> DataF
     )
 
 
+def with_reading_totals(rows: DataFrame, intervals: list[str]) -> DataFrame:
+    """Add readings to the totals that intervals already have.
+
+    ``rows`` are pairs of an interval, with its totals so far, and a reading as ``sensor_time, first, second,
+    sensor_status``; a NULL reading adds nothing.  ``intervals`` names the interval's own columns.
+    """
+    totals = ["readings", "first_count", "first_sum", "first_max", "second_count", "second_sum", "abnormal"]
+    added = rows.groupBy(*intervals, *totals).agg(
+        F.count("sensor_time").alias("__readings"),
+        F.count("first").alias("__first_count"),
+        F.sum("first").alias("__first_sum"),
+        F.max("first").alias("__first_max"),
+        F.count("second").alias("__second_count"),
+        F.sum("second").alias("__second_sum"),
+        F.max(non_running_status(F.col("sensor_status"))).cast("int").alias("__abnormal"),
+    )
+    return added.select(*intervals, *[
+        (F.greatest(c, f"__{c}") if c in ("first_max", "abnormal")
+         else F.coalesce(c, F.lit(0)) + F.coalesce(f"__{c}", F.lit(0))).alias(c)
+        for c in totals
+    ])
+
+
+def stage_summary_of_totals(stage: Stage, intervals: DataFrame) -> DataFrame:
+    """The stage summary of completed intervals whose readings are already totalled."""
+    return intervals.where(F.col("process") == F.lit(stage.process)).select(
+        *PRODUCT_KEY,
+        F.col("process_start").alias(stage.col("start")),
+        F.col("process_end").alias(stage.col("end")),
+        whole_seconds_between(F.col("process_start"), F.col("process_end")).alias(
+            stage.col("duration_sec")),
+        F.try_divide("first_sum", "first_count").alias(stage.avg_first),
+        F.col("first_max").alias(stage.max_first),
+        F.try_divide("second_sum", "second_count").alias(stage.avg_second),
+        F.col("readings").alias(stage.count),
+        F.col("abnormal").alias(stage.col("has_non_running_status")),
+        F.col("has_reason_flag").alias(stage.col("has_reason_flag")),
+    )
+
+
 SUMMARY_COLUMNS = [
     "serial_no", "equipment_id",
     "process_1_start", "process_1_end", "process_1_duration_sec",
@@ -116,19 +156,34 @@ def product_summary(stage1: DataFrame, stage2: DataFrame) -> DataFrame:
     return with_disturbance(join_stages(stage1, stage2)).select(*SUMMARY_COLUMNS)
 
 
+def detail_rows_of(stage: Stage, pairs: DataFrame) -> DataFrame:
+    """One sensor's attributed readings in the 12-column detail layout."""
+    own = dict(zip(("temp", "vibration") if stage is STAGE_1 else ("pressure", "current_value"), stage.measure_columns))
+    measures = [F.col(own[c]).alias(c) if c in own else F.lit(None).cast("double").alias(c)
+                for c in ("temp", "vibration", "pressure", "current_value")]
+    return pairs.select(
+        "serial_no", F.lit(stage.process).alias("process"), F.lit(stage.sensor_type).alias("sensor_type"),
+        "equipment_id", "process_start", "process_end", "sensor_time", *measures, "sensor_status")
+
+
 def detail_rows(pairs_a: DataFrame, pairs_b: DataFrame) -> DataFrame:
-    """Both sensors' attributed readings stacked in the 12-column detail layout."""
-    null = F.lit(None).cast("double")
-    a = pairs_a.select(
-        "serial_no", F.lit(STAGE_1.process).alias("process"), F.lit("A").alias("sensor_type"),
-        "equipment_id", "process_start", "process_end", "sensor_time",
-        F.col("value_temp").alias("temp"), F.col("value_vibration").alias("vibration"),
-        null.alias("pressure"), null.alias("current_value"), "sensor_status",
-    )
-    b = pairs_b.select(
-        "serial_no", F.lit(STAGE_2.process).alias("process"), F.lit("B").alias("sensor_type"),
-        "equipment_id", "process_start", "process_end", "sensor_time",
-        null.alias("temp"), null.alias("vibration"),
-        F.col("pressure"), F.col("current_value"), "sensor_status",
-    )
-    return a.unionByName(b)
+    """Both sensors' attributed readings stacked in the detail layout."""
+    return detail_rows_of(STAGE_1, pairs_a).unionByName(detail_rows_of(STAGE_2, pairs_b))
+
+
+def counts_from_changes(changes: DataFrame, batch: str) -> DataFrame:
+    """Products and disturbed products per machine after every ``batch`` that changed them.
+
+    ``changes`` are the summary's inserted and updated rows.  Each takes away what the product's previous row counted and
+    adds what the new one does, so no product is counted anew.
+    """
+    previous = F.lag("has_disturbance").over(Window.partitionBy(*PRODUCT_KEY).orderBy(batch))
+    steps = changes.select(
+        batch, "equipment_id",
+        F.when(F.col("change_type") == "insert", 1).otherwise(0).alias("products"),
+        (F.coalesce(F.col("has_disturbance"), F.lit(False)).cast("long")
+         - F.coalesce(previous, F.lit(False)).cast("long")).alias("disturbed"),
+    ).groupBy(batch, "equipment_id").agg(F.sum("products").alias("products"), F.sum("disturbed").alias("disturbed"))
+    so_far = Window.partitionBy("equipment_id").orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
+    return steps.where("products != 0 or disturbed != 0").select(
+        batch, "equipment_id", F.sum("products").over(so_far).alias("products"), F.sum("disturbed").over(so_far).alias("disturbed"))

@@ -108,3 +108,12 @@ SELECT serial_no, equipment_id, batch_hour AS first_hour,
 FROM feed WHERE has_disturbance
 QUALIFY row_number() OVER (PARTITION BY serial_no, equipment_id ORDER BY batch_hour) = 1
 """
+
+LIVE_DASHBOARD_COUNTS_SQL = STATES_CTES + """,
+counted AS (SELECT h, equipment_id, count(*) AS products, count(*) FILTER (WHERE has_disturbance) AS disturbed
+            FROM states GROUP BY h, equipment_id)
+SELECT c.h AS batch_hour, c.equipment_id, c.products, c.disturbed
+FROM counted c JOIN ordered_hours o ON o.h = c.h
+LEFT JOIN counted p ON p.h = o.prev_h AND p.equipment_id IS NOT DISTINCT FROM c.equipment_id
+WHERE p.h IS NULL OR p.products <> c.products OR p.disturbed <> c.disturbed
+"""

@@ -17,6 +17,18 @@ INTERVAL_SCHEMA = T.StructType([
     T.StructField("has_reason_flag", T.IntegerType()),
 ])
 
+# An interval with mergeable totals over its readings; "first" and "second" are the stage's two measures.
+INTERVAL_TOTALS_SCHEMA = T.StructType([
+    *INTERVAL_SCHEMA.fields,
+    T.StructField("readings", T.LongType()),
+    T.StructField("first_count", T.LongType()),
+    T.StructField("first_sum", T.DoubleType()),
+    T.StructField("first_max", T.DoubleType()),
+    T.StructField("second_count", T.LongType()),
+    T.StructField("second_sum", T.DoubleType()),
+    T.StructField("abnormal", T.IntegerType()),
+])
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("serial_no", T.StringType()),
     T.StructField("equipment_id", T.StringType()),

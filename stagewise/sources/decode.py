@@ -16,7 +16,9 @@ is one message.  Invalid messages never produce a decoded row; depending on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.functions.timecols import parse_plant_time
@@ -44,19 +46,34 @@ def _type_ok(spec: TopicSpec) -> Column:
     return ok
 
 
+@contextmanager
+def _repeated_fields(spark: SparkSession):
+    """Parsers built inside accept an object that repeats a field, and keep its last value.
+
+    A parser takes over this setting when it is built, so the session's own is restored at once."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def with_payload(messages: DataFrame, spec: TopicSpec) -> DataFrame:
     """Add ``__payload`` (a one-element list as VARIANT, NULL when not JSON) and ``is_valid`` columns.
 
-    The text is parsed exactly once per row.  The parse sits in a one-element
+    The text is parsed once per row, or twice if it closes a list of its own.  The parse sits in a one-element
     ``explode``: a later filter on ``is_valid`` cannot be pushed below the
     generator that produces ``__payload``, so the optimiser never inlines the
     parse into each of the field checks (which would parse the text once per
     declared field).
     """
-    parsed = messages.select(
-        *messages.columns, F.explode(F.array(F.expr("try_parse_json(concat('[', value, ']'))"))).alias("__payload")
-    )
-    return parsed.withColumn("is_valid", F.coalesce(_type_ok(spec), F.lit(False)))
+    with _repeated_fields(messages.sparkSession):
+        parsed = messages.select(
+            *messages.columns, F.explode(F.array(F.expr("try_parse_json(concat('[', value, ']'))"))).alias("__payload")
+        )
+        return parsed.withColumn("is_valid", F.coalesce(_type_ok(spec), F.lit(False)))
 
 
 def _typed_fields(spec: TopicSpec) -> list[Column]:

@@ -15,10 +15,10 @@ import pytest
 from tests.compare import assert_same_rows
 
 PLAN_MODULES = ("core", "quality", "diagnostics", "dashboard", "timeline", "estimates", "history", "ingest",
-                "tables")
+                "tables", "condition")
 
 # Jobs with many stages; they run on the smallest tables instead of the odd ones.
-SLOW = {"summary_change_feed", "summary_table_history", "summary_table_totals", "disturbance_alerts"}
+SLOW = {"summary_change_feed", "summary_table_history", "summary_table_totals", "disturbance_alerts", "live_dashboard_counts"}
 
 
 def _pairs() -> list[tuple[str, object, str]]:

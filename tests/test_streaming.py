@@ -15,8 +15,10 @@ from stagewise.operators.intervals import build_intervals
 from stagewise.plans.telemetry import Telemetry
 from stagewise.sources.decode import decode
 from stagewise.sources.topics import ALL_TOPICS, PROCESS_EVENTS, read_all_messages, tagged_stream
-from stagewise.streaming import intervals_job
+from stagewise.streaming import intervals_job, state_board
+from stagewise.streaming.state_board_sql import MACHINE_STATE_BOARD_SQL
 from stagewise.streaming.summary_job import SummaryTables, run_summary_stream
+from tests.compare import assert_same_rows
 
 CHUNKS = 4
 
@@ -101,6 +103,24 @@ def test_summary_stream_equals_batch_after_each_batch(spark, odd, chunked, tmp_p
     assert history[-1].total_records == whole.product_summary().count()
 
 
+def test_state_board_equals_its_sql_in_any_batches(spark, odd, chunked, tmp_path):
+    folder, _ = chunked
+    root = str(tmp_path / "board")
+    for _ in range(2):  # a restart changes nothing
+        board = state_board.machine_state_board(spark, folder, root=root, max_files_per_trigger=1)
+        assert_same_rows(board, MACHINE_STATE_BOARD_SQL, odd)
+
+
+def test_counts_follow_the_stored_changes(spark, odd, chunked, tmp_path):
+    folder, bounds = chunked
+    tables = SummaryTables(spark, str(tmp_path / "counts"))
+    run_summary_stream(spark, tagged_stream(spark, folder, max_files_per_trigger=2), tables).awaitTermination()
+    last = tables.dashboard_counts().groupBy("equipment_id").agg(
+        F.max_by("products", "batch_id").alias("products"), F.max_by("disturbed", "batch_id").alias("disturbed"))
+    assert_same(last, tables.current_summary().groupBy("equipment_id").agg(
+        F.count("*").alias("products"), F.count_if("has_disturbance").alias("disturbed")))
+
+
 def test_intervals_fold_is_order_free(spark, odd):
     """Folding partial intervals of any split gives the intervals of the whole."""
     messages = read_all_messages(spark, odd).where(F.col("topic") == PROCESS_EVENTS.topic).drop("topic")
