@@ -37,22 +37,18 @@ def digest_turns(conversations: DataFrame) -> DataFrame:
         F.xxhash64(F.lit(1), role, text).alias("a"), F.xxhash64(F.lit(2), role, text).alias("b"),
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"))
     order = ["turn", "role", "opening", "a", "b"]
-    turns = running(in_ranges(turns, "conv_id", order), "conv_id", order, F.lit(1), "place")
+    turns = running(in_ranges(turns, "conv_id", order), "conv_id", order, {"place": F.lit(1)})
     return stored(turns.select("conv_id", "place", "a", "b", "words"))
 
 
-def _xor(one: Column, other: Column) -> Column:
-    return one.bitwiseXOR(other)
-
-
 def _prefixes(turns: DataFrame, ids: DataFrame) -> DataFrame:
     """Every conversation's prefixes, the empty one included, each with the hashes of its last turn."""
     empty = ids.select("conv_id", *[F.lit(0).cast("long").alias(c) for c in ("place", "a", "b", "words")]).distinct()
     rows = in_ranges(turns.where("place > 0").select(empty.columns).union(empty), "conv_id", ["place"])
-    rows = running(rows, "conv_id", ["place"], F.when(F.col("place") > 0, 1).otherwise(0), "depth")
-    for lane in ("a", "b"):
-        rows = rows.withColumn(f"turn_{lane}", F.when(F.col("place") > 0, F.xxhash64("depth", lane)).otherwise(0))
-        rows = running(rows, "conv_id", ["place"], F.col(f"turn_{lane}"), lane, total=F.bit_xor, add=_xor)
+    rows = running(rows, "conv_id", ["place"], {"depth": F.when(F.col("place") > 0, 1).otherwise(0)})
+    marks = {f"turn_{c}": F.when(F.col("place") > 0, F.xxhash64("depth", c)).otherwise(0) for c in ("a", "b")}
+    rows = rows.withColumns(marks).drop("a", "b")
+    rows = running(rows, "conv_id", ["place"], {"a": F.col("turn_a"), "b": F.col("turn_b")}, total=F.bit_xor, add=Column.bitwiseXOR)
     return stored(rows.select("conv_id", "place", "part", *NODE, "turn_a", "turn_b", "words"))
 
 
@@ -111,7 +107,7 @@ def prefix_trie(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     # a node's saving stands on the path of its smallest member, so that each path totals what lies below every prefix
     saved = nodes.select("conv_id", "depth", ((F.col("n_convs") - 1) * F.col("words")).alias("saved"))
     below = stored(paths.select("part", "place", "conv_id", *NODE).join(saved, ["conv_id", "depth"], "left"))
-    below = running(below, "conv_id", ["place"], F.coalesce("saved", F.lit(0)), "saved_tokens", backwards=True)
+    below = running(below, "conv_id", ["place"], {"saved_tokens": F.coalesce("saved", F.lit(0))}, backwards=True)
     below = below.groupBy(*NODE).agg(F.sum("saved_tokens").alias("saved_tokens"))
 
     inner = nodes.where("depth > 0")

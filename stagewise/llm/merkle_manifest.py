@@ -110,9 +110,9 @@ def prove_documents(documents: DataFrame, levels: int = LEVELS) -> DataFrame:
     """
     tree = F.coalesce(F.concat(F.lit("1"), F.col("source")), F.lit("0"))
     rows = in_ranges(documents.select(tree.alias("tree"), "doc_id", "leaf", F.nullif("presented", "leaf").alias("presented")), "tree", ["doc_id", "leaf"])
-    rows = running(rows, "tree", ["doc_id", "leaf"], F.lit(1), "place").drop("part")
+    rows = running(rows, "tree", ["doc_id", "leaf"], {"place": F.lit(1)}).drop("part")
     sizes = rows.groupBy("tree").agg(F.count("*").alias("count")).withColumn("all", F.lit(""))
-    sizes = stored(running(in_ranges(sizes, "all", ["tree"]), "all", ["tree"], F.lit(1), "rank").select("tree", "count", (F.col("rank") - 1).alias("rank")))
+    sizes = stored(running(in_ranges(sizes, "all", ["tree"]), "all", ["tree"], {"rank": F.lit(1)}).select("tree", "count", (F.col("rank") - 1).alias("rank")))
     trees, largest = sizes.agg(F.count("*"), F.coalesce(F.max("count"), F.lit(0))).first()
     leaves = stored(rows.join(sizes, "tree").withColumn("index", F.col("place") - 1).drop("place"))
 

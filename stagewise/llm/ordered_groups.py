@@ -1,8 +1,8 @@
 """Running totals in groups of any size: a group that holds a third of all rows is spread over many tasks.
 
 :func:`in_ranges` sorts the table into consecutive ranges, one a task.  :func:`running` totals each
-range by itself and adds what the group's earlier ranges hold.  At most one group continues from one range into the
-next, so these additions are fewer than the ranges and can be broadcast.
+range by itself and adds what the group's earlier ranges hold.  Only a range's first group can continue from an earlier
+range, so there is one such addition for each range, few enough to broadcast.
 """
 
 from __future__ import annotations
@@ -18,16 +18,18 @@ def in_ranges(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     return stored(rows.repartitionByRange(group, *order).withColumn("part", F.spark_partition_id()))
 
 
-def running(rows: DataFrame, group: str, order: list[str], value: Column, name: str, *,
+def running(rows: DataFrame, group: str, order: list[str], values: dict[str, Column], *,
             total=F.sum, add=Column.__add__, backwards: bool = False) -> DataFrame:
-    """Add ``name``: the ``total`` of ``value`` from the group's first row, or ``backwards`` from its last, to this one.
+    """Add columns named as in ``values``: each value's ``total`` from the group's first row, or ``backwards`` from its last, to this one.
 
     ``rows`` come from :func:`in_ranges` with the same ``group`` and ``order``.  ``add`` joins two totals.
     """
-    turn = F.desc if backwards else F.asc
+    turn, outermost = (F.desc, F.max) if backwards else (F.asc, F.min)
     inside = Window.partitionBy("part", group).orderBy(*[turn(c) for c in order]).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(group).orderBy(turn("part")).rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("part", group).agg(total(value).alias("here"))
-    carried = parts.select("part", group, total("here").over(earlier).alias("carried")).where("carried is not null")
-    rows = rows.withColumn(name, total(value).over(inside)).join(F.broadcast(carried), ["part", group], "left")
-    return rows.withColumn(name, add(F.col(name), F.coalesce("carried", F.lit(0)))).drop("carried")
+    parts = rows.groupBy("part", group).agg(*[total(v).alias(c) for c, v in values.items()])
+    parts = parts.select("part", F.struct(group, *[total(c).over(earlier).alias(f"earlier_{c}") for c in values]).alias("continued"))
+    continued = parts.groupBy("part").agg(outermost("continued").alias("continued")).select("part", "continued.*")  # a row for each range
+    rows = rows.withColumns({c: total(v).over(inside) for c, v in values.items()}).join(F.broadcast(continued), ["part", group], "left")
+    sums = {c: add(F.col(c), F.coalesce(f"earlier_{c}", F.lit(0))) for c in values}
+    return rows.withColumns(sums).drop(*[f"earlier_{c}" for c in values])

@@ -39,7 +39,7 @@ def source_key(source: Column) -> Column:
 def cycled_weights(docs: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     """``(source, weight)``: the sources of ``docs``, null last, get the ``weights`` in turn."""
     sources = docs.select(source_key(F.col("source")).alias("key"), "source").distinct().withColumn("all", F.lit(""))
-    sources = running(in_ranges(sources, "all", ["key"]), "all", ["key"], F.lit(1), "rank")
+    sources = running(in_ranges(sources, "all", ["key"]), "all", ["key"], {"rank": F.lit(1)})
     turn = F.get(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("rank") - 1) % len(weights)).cast("int"))
     return sources.select("source", turn.alias("weight"))
 
@@ -69,7 +69,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     rows = stored(docs.select("doc_id", source_key(F.col("source")).alias("key"), size.alias("size")))
     sources = rows.groupBy("key").agg(F.sum("size").alias("source_size")).withColumn("all", F.lit(""))
-    sources = running(in_ranges(sources, "all", ["key"]), "all", ["key"], F.lit(1), "rank").drop("all", "part")
+    sources = running(in_ranges(sources, "all", ["key"]), "all", ["key"], {"rank": F.lit(1)}).drop("all", "part")
     sources = stored(sources.join(weights.select(source_key(F.col("source")).alias("key"), "weight"), "key"))
     rounds = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = stored(_with_targets(sources).withColumn("rounds", rounds).withColumn("rest", F.col("target") - F.col("rounds") * F.col("source_size")))
@@ -78,7 +78,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame) -> DataFrame:
     rows = rows.join(sources, "key").withColumns({"late": late, "draw": F.xxhash64(F.lit("order"), "doc_id")})
     order = ["late", "draw", "doc_id", "size"]
     rows = in_ranges(rows, "key", order)
-    rows = stored(running(running(rows, "key", order, F.lit(1), "place"), "key", order, F.col("size"), "upto"))
+    rows = stored(running(rows, "key", order, {"place": F.lit(1), "upto": F.col("size")}))
     fits = (F.col("rest") > 0) & (F.col("upto") <= F.col("rest"))
     gaps = stored(rows.groupBy("key").agg((F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("upto"))), F.lit(0))).alias("gap")))
     misfit = F.abs(F.col("size") - F.col("gap"))
@@ -119,7 +119,7 @@ def deal_to_shards(plan: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks
     blocks = taken.groupBy(*block).agg(F.first("rank").alias("rank"))
     blocks = blocks.select(*block, (F.col("rank") % COLOURS).cast("string").alias("colour"), F.xxhash64(F.lit("blocks"), *block).alias("draw"))
     order = ["draw", *block]
-    blocks = stored(running(in_ranges(blocks, "colour", order), "colour", order, F.lit(1), "number").select("colour", "number", *block))
+    blocks = stored(running(in_ranges(blocks, "colour", order), "colour", order, {"number": F.lit(1)}).select("colour", "number", *block))
     counts = dict(blocks.groupBy("colour").count().collect())  # a row for each of COLOURS at most
     colours, counts = list(counts), np.array(list(counts.values()), np.int64)
     shards = max(1, -(-int(counts.sum()) // shard_blocks))

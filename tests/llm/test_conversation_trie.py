@@ -63,8 +63,8 @@ def test_conversations_without_turns_end_at_the_root(spark):
 def test_running_totals_continue_across_ranges(spark):
     rows = [("hot", k, k // 300) for k in range(3000)] + [("small", k, 9) for k in range(8)] + [("tail", k, 9 + k // 5) for k in range(20)]
     frame = spark.createDataFrame(rows, "name string, k long, part int").repartition(7)
-    ahead = ordered_groups.running(frame, "name", ["k"], F.col("k"), "before")
-    both = ordered_groups.running(ahead, "name", ["k"], F.col("k"), "after", backwards=True)
+    ahead = ordered_groups.running(frame, "name", ["k"], {"before": F.col("k")})
+    both = ordered_groups.running(ahead, "name", ["k"], {"after": F.col("k")}, backwards=True)
     values = {name: [k for n, k, _ in rows if n == name] for name in ("hot", "small", "tail")}
     want = sorted((name, k, sum(ks[:i + 1]), sum(ks[i:])) for name, ks in values.items() for i, k in enumerate(ks))
     assert sorted(tuple(r) for r in both.select("name", "k", "before", "after").collect()) == want
