@@ -8,7 +8,7 @@ BETWEEN join, no bins -- so it checks the Spark plans independently.
 from __future__ import annotations
 
 
-def _classified(table: str, topic: str, fields: list[str], numbers: list[str],
+def classified(table: str, topic: str, fields: list[str], numbers: list[str],
                 time_field: str, equipment_field: str) -> str:
     """Distinct messages of one topic with validity, typed fields and event time."""
     strings = [f for f in fields if f not in numbers]
@@ -43,11 +43,11 @@ MARKER_FIELDS = ["serial_no", "process", "event_type", "event_time_str", "equipm
 SENSOR_A_FIELDS = ["sensor_id", "event_time_str", "value_temp", "value_vibration", "unit", "status"]
 SENSOR_B_FIELDS = ["sensor_code", "ts_str", "pressure", "current", "line", "status"]
 
-CLASSIFIED_MARKERS = _classified("process_event_messages", "process-events", MARKER_FIELDS, [],
+CLASSIFIED_MARKERS = classified("process_event_messages", "process-events", MARKER_FIELDS, [],
                                  "event_time_str", "equipment_id")
-CLASSIFIED_SENSOR_A = _classified("sensor_a_messages", "sensor-a", SENSOR_A_FIELDS,
+CLASSIFIED_SENSOR_A = classified("sensor_a_messages", "sensor-a", SENSOR_A_FIELDS,
                                   ["value_temp", "value_vibration"], "event_time_str", "unit")
-CLASSIFIED_SENSOR_B = _classified("sensor_b_messages", "sensor-b", SENSOR_B_FIELDS,
+CLASSIFIED_SENSOR_B = classified("sensor_b_messages", "sensor-b", SENSOR_B_FIELDS,
                                   ["pressure", "current"], "ts_str", "line")
 
 

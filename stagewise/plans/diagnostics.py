@@ -281,3 +281,23 @@ def device_clock_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
     leads = [data.decoded(topic).select(F.col(topic.equipment_field).alias("equipment_id"), lead.alias("lead")) for topic in (SENSOR_A, SENSOR_B)]
     rows = leads[0].union(leads[1]).where("equipment_id IS NOT NULL AND lead IS NOT NULL")
     return rows.groupBy("equipment_id").agg(F.floor(F.max("lead") / 1000).alias("clock_ahead_ms"), F.count("*").alias("readings"))
+
+
+def stop_reasons_vs_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stage and reported reason: how many intervals have it, and what the sensors say about them.
+
+    An interval with several reasons counts under each of them; those without any share the NULL reason.
+    """
+    data = Telemetry.from_tables(spark, base_dir)
+    stages = [data.stage_summary(stage).select(
+        F.lit(stage.process).alias("process"), "serial_no", "equipment_id", F.col(stage.col("duration_sec")).alias("duration"),
+        F.col(stage.count).alias("readings"), F.col(stage.col("has_non_running_status")).alias("abnormal")) for stage in STAGES]
+    given = data.decoded(PROCESS_EVENTS, dedupe=False).where(F.col("reason").isNotNull()).select(*iv.INTERVAL_KEYS, "reason")
+    same_interval = [F.col(f"i.{k}").eqNullSafe(F.col(f"r.{k}")) for k in iv.INTERVAL_KEYS]
+    found = stages[0].unionByName(stages[1]).alias("i").join(given.distinct().alias("r"), same_interval, "left")
+    return found.groupBy("i.process", "reason").agg(
+        F.count("*").alias("intervals"),
+        F.count_if(F.col("abnormal") == 1).alias("abnormal"),
+        F.count_if(F.col("readings") == 0).alias("no_readings"),
+        F.avg("duration").alias("avg_duration_sec"),
+    )

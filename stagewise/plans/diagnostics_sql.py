@@ -145,3 +145,16 @@ FROM completed c
 LEFT JOIN g ON c.process = g.process AND c.serial_no IS NOT DISTINCT FROM g.serial_no
            AND c.equipment_id IS NOT DISTINCT FROM g.equipment_id
 """
+
+STOP_REASONS_VS_SENSORS_SQL = CORE_CTES + """,
+stages AS (SELECT 'process_1' AS process, serial_no, equipment_id, process_1_duration_sec AS duration, cnt_sensor_a AS readings,
+                  process_1_has_non_running_status AS abnormal FROM s1
+           UNION ALL SELECT 'process_2', serial_no, equipment_id, process_2_duration_sec, cnt_sensor_b,
+                  process_2_has_non_running_status FROM s2),
+reasons AS (SELECT DISTINCT serial_no, process, equipment_id, reason FROM markers WHERE reason IS NOT NULL)
+SELECT i.process, r.reason, count(*) AS intervals, count(*) FILTER (i.abnormal = 1) AS abnormal,
+       count(*) FILTER (i.readings = 0) AS no_readings, avg(i.duration) AS avg_duration_sec
+FROM stages i LEFT JOIN reasons r ON r.process = i.process AND r.serial_no IS NOT DISTINCT FROM i.serial_no
+                                 AND r.equipment_id IS NOT DISTINCT FROM i.equipment_id
+GROUP BY i.process, r.reason
+"""

@@ -50,3 +50,19 @@ TOPIC_PEEK_SQL = CORE_CTES + """
 SELECT topic, topic_partition, msg_offset, published_at, value FROM messages
 QUALIFY row_number() OVER (PARTITION BY topic ORDER BY published_at, topic_partition, msg_offset) <= 5
 """
+
+TOPIC_FIELD_REPORT_SQL = CORE_CTES + """,
+objects AS (SELECT topic, topic_partition, msg_offset, published_at, value FROM messages
+            WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END),
+fields AS (SELECT DISTINCT topic, topic_partition, msg_offset, published_at, key AS field,
+                  CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+           FROM objects, json_each(value)),
+declared AS (SELECT 'process-events' AS topic,
+                    unnest(['serial_no', 'process', 'event_type', 'event_time_str', 'equipment_id', 'reason']) AS field
+             UNION ALL SELECT 'sensor-a', unnest(['sensor_id', 'event_time_str', 'value_temp', 'value_vibration', 'unit', 'status'])
+             UNION ALL SELECT 'sensor-b', unnest(['sensor_code', 'ts_str', 'pressure', 'current', 'line', 'status']))
+SELECT topic, field, json_type, count(*) AS messages, min(published_at) AS first_published, max(published_at) AS last_published,
+       (topic, field) IN (SELECT (topic, field) FROM declared) AS declared
+FROM fields GROUP BY topic, field, json_type
+"""

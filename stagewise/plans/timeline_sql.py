@@ -94,3 +94,32 @@ SELECT equipment_id, day, avg_temp_a, avg_pressure_b,
        avg_pressure_b - lag(avg_pressure_b) OVER w AS pressure_change
 FROM daily WINDOW w AS (PARTITION BY equipment_id ORDER BY day)
 """
+
+PAIRED_SENSOR_READINGS_SQL = CORE_CTES + """
+SELECT b.topic_partition, b.msg_offset, b.line AS equipment_id, b.event_time AS b_time, b.pressure, b."current" AS current_value,
+       b.status AS b_status, a.event_time AS a_time, a.value_temp AS temp, a.value_vibration AS vibration, a.status AS a_status,
+       date_sub('millisecond', a.event_time, b.event_time) AS age_ms
+FROM sensor_b b LEFT JOIN sensor_a a ON a.unit = b.line AND a.event_time <= b.event_time
+WHERE b.line IS NOT NULL AND b.event_time IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY b.topic_partition, b.msg_offset
+    ORDER BY a.event_time DESC NULLS LAST, a.published_at DESC, a.topic_partition DESC, a.msg_offset DESC) = 1
+"""
+
+PRODUCT_VISITS_SQL = CORE_CTES + """,
+m AS (SELECT serial_no, process, equipment_id, event_time, event_type = 'end' AS is_end,
+             lag(event_type) OVER (PARTITION BY serial_no, process, equipment_id ORDER BY event_time, event_type = 'end') AS previous
+      FROM markers
+      WHERE process IN ('process_1', 'process_2') AND event_type IN ('start', 'end') AND event_time IS NOT NULL),
+numbered AS (SELECT *, sum(CASE WHEN previous IS NULL OR (previous = 'end' AND NOT is_end) THEN 1 ELSE 0 END) OVER (
+                 PARTITION BY serial_no, process, equipment_id ORDER BY event_time, is_end
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS visit FROM m),
+visits AS (SELECT serial_no, process, equipment_id, visit, min(event_time) FILTER (NOT is_end) AS visit_start,
+                  max(event_time) FILTER (is_end) AS visit_end FROM numbered GROUP BY ALL),
+readings AS (SELECT 'process_1' AS process, unit AS equipment_id, event_time, status FROM sensor_a
+             UNION ALL SELECT 'process_2', line, event_time, status FROM sensor_b)
+SELECT v.*, date_sub('second', visit_start, visit_end) AS duration_sec, count(r.event_time) AS readings,
+       coalesce(bool_or(r.status <> 'RUNNING'), false) AS abnormal
+FROM visits v LEFT JOIN readings r ON r.process = v.process AND r.equipment_id = v.equipment_id
+                                  AND r.event_time BETWEEN v.visit_start AND v.visit_end
+GROUP BY ALL
+"""

@@ -26,16 +26,24 @@ from stagewise.sources.topics import MESSAGE_COLUMNS, TopicSpec
 
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
+# A JSON number and nothing else; \z, unlike $, allows no line break after it.
+_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
 INVALID_MODES = ("drop", "fail")
 
 
-def _type_ok(spec: TopicSpec) -> Column:
-    """True when the payload is one JSON object whose declared fields have the right JSON types."""
+def _one_object() -> Column:
+    """True when the text is one JSON object; false or NULL otherwise."""
     first = F.expr("schema_of_variant(variant_get(__payload, '$[0]'))").startswith("OBJECT")
     ok = F.coalesce(first, F.lit(False)) & F.expr("variant_get(__payload, '$[1]') IS NULL")
     # a text that closes the list itself is rare, and only such a text is parsed once more
     closes = F.col("value").rlike(r"\}\s*\]")
-    ok = ok & F.when(closes, F.expr("try_parse_json(concat('{\"v\":', value, '}')) IS NOT NULL")).otherwise(True)
+    return ok & F.when(closes, F.expr("try_parse_json(concat('{\"v\":', value, '}')) IS NOT NULL")).otherwise(True)
+
+
+def _type_ok(spec: TopicSpec) -> Column:
+    """True when the payload is one JSON object whose declared fields have the right JSON types."""
+    ok = _one_object()
     for name in spec.fields:
         kind = F.expr(f"schema_of_variant(variant_get(__payload, '$[0].{name}'))")
         if name in spec.number_fields:
@@ -145,3 +153,43 @@ def classify(messages: DataFrame, spec: TopicSpec) -> DataFrame:
         F.when(F.col("is_valid"), parse_plant_time(time_text)).alias("event_time"),
         F.when(F.col("is_valid"), equipment).alias("equipment"),
     )
+
+
+def unquote_numbers(messages: DataFrame, spec: TopicSpec) -> DataFrame:
+    """The messages with every measure that was sent as a JSON string written as the number it holds.
+
+    Only strings that are exactly a JSON number are unquoted.  The new text holds the declared fields alone; a text that
+    is not one JSON object stays as it is.  Whether a mended message is valid is for :func:`decode` to say.
+    """
+    fields = []
+    for name in spec.fields:
+        field = F.expr(f"variant_get(__payload, '$[0].{name}')")
+        shown = F.to_json(field)
+        if name in spec.number_fields:
+            text = F.expr(f"try_variant_get(__payload, '$[0].{name}', 'string')")
+            quoted = (F.schema_of_variant(field) == "STRING") & text.rlike(_NUMBER_TEXT)
+            shown = F.when(quoted, text).otherwise(shown)
+        fields.append(F.concat(F.lit(f'"{name}":'), shown))
+    mended = F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
+    parsed = with_payload(messages, spec)
+    return parsed.withColumn("value", F.when(_one_object(), mended).otherwise(F.col("value"))).select(*messages.columns)
+
+
+def sent_fields(messages: DataFrame) -> DataFrame:
+    """``fields`` of every message that is one JSON object: the distinct (name, JSON type) pairs at its top level.
+
+    Read as a map, the object keeps a repeated field with each of its values.
+    """
+    with _repeated_fields(messages.sparkSession):
+        parsed = messages.select(
+            *messages.columns, F.explode(F.array(F.expr("try_parse_json(concat('[', value, ']'))"))).alias("__payload")
+        ).where(_one_object())
+        entries = F.map_entries(F.from_json("value", "map<string, variant>"))
+    kind = F.expr("""transform(__entries, e -> named_struct('field', e.key, 'json_type', CASE
+        WHEN e.value IS NULL OR schema_of_variant(e.value) = 'VOID' THEN 'null'
+        WHEN schema_of_variant(e.value) = 'STRING' THEN 'string'
+        WHEN schema_of_variant(e.value) = 'BOOLEAN' THEN 'boolean'
+        WHEN startswith(schema_of_variant(e.value), 'OBJECT') THEN 'object'
+        WHEN startswith(schema_of_variant(e.value), 'ARRAY') THEN 'array'
+        ELSE 'number' END))""")
+    return parsed.withColumn("__entries", entries).select(*messages.columns, F.array_distinct(kind).alias("fields"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stagewise.sources.decode import decode, quarantine
+from stagewise.sources.decode import decode, quarantine, sent_fields
 from stagewise.sources.topics import SENSOR_A
 
 
@@ -13,3 +13,11 @@ def test_a_repeated_field_is_no_fault(spark):
     assert [(r.msg_offset, r.unit) for r in decode(rows, SENSOR_A).orderBy("msg_offset").collect()] == [(0, "m1"), (1, "m2"), (4, None)]
     assert sorted(r.msg_offset for r in quarantine(rows, SENSOR_A).collect()) == [2, 3]
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_sent_fields_keep_each_type_of_a_repeated_field(spark):
+    texts = ['{"a": 1, "a": "x", "a": 2, "\\u0061b": null, "o": {"in": [1]}, "l": [], "t": true}', "{}", "[]", "junk",
+             '{"a": 1} {"b": 2}', "{'a': 1}", None, ""]  # made up for this test
+    rows = spark.createDataFrame([(t,) for t in texts], "value string")
+    found = [sorted(map(tuple, r.fields)) for r in sent_fields(rows).select("fields").collect()]
+    assert found == [[("a", "number"), ("a", "string"), ("ab", "null"), ("l", "array"), ("o", "object"), ("t", "boolean")], []]
