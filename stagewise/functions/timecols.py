@@ -71,6 +71,11 @@ def instant_micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def utc_day(ts: Column) -> Column:
+    """The start of the UTC day containing an instant, as a TIMESTAMP; zone-independent."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(86400)) * F.lit(86400))
+
+
 def utc_hour(ts: Column) -> Column:
     """The UTC hour containing an instant, as a TIMESTAMP; zone-independent."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from stagewise.plans.core_sql import DECODED_MARKERS, DECODED_SENSOR_A, DECODED_SENSOR_B
 
-_HOUR = "to_timestamp(floor(epoch(published_at) / 3600) * 3600)"
 
-STATES_CTES = f"""
-WITH markers AS (SELECT *, {_HOUR} AS ph FROM ({DECODED_MARKERS})),
-sensor_a AS (SELECT *, {_HOUR} AS ph FROM ({DECODED_SENSOR_A})),
-sensor_b AS (SELECT *, {_HOUR} AS ph FROM ({DECODED_SENSOR_B})),
+def states_ctes(batch_seconds: int) -> str:
+    """The summary after every batch of so many seconds of publishing time, and what each batch changed."""
+    batch = f"to_timestamp(floor(epoch(published_at) / {batch_seconds}) * {batch_seconds})"
+    return f"""
+WITH markers AS (SELECT *, {batch} AS ph FROM ({DECODED_MARKERS})),
+sensor_a AS (SELECT *, {batch} AS ph FROM ({DECODED_SENSOR_A})),
+sensor_b AS (SELECT *, {batch} AS ph FROM ({DECODED_SENSOR_B})),
 hours AS (SELECT DISTINCT ph AS h FROM markers UNION SELECT DISTINCT ph FROM sensor_a
           UNION SELECT DISTINCT ph FROM sensor_b),
 intervals AS (
@@ -77,6 +79,9 @@ feed AS (
     FROM compared WHERE is_new OR NOT unchanged)
 """
 
+
+STATES_CTES = states_ctes(3600)
+
 _FEED_COLUMNS = """batch_hour, change_type, serial_no, equipment_id, process_1_start, process_1_end,
        process_1_duration_sec, avg_temp_a, max_temp_a, avg_vibration_a, cnt_sensor_a,
        process_2_start, process_2_end, process_2_duration_sec,
