@@ -3,7 +3,7 @@
 A long record is written as a first segment and continuation records, so that no reader holds more than a
 file of bounded segments.  Reading groups the segments by the record they come from, orders them by number,
 verifies the total length and undoes the chunked transfer framing.  A page whose payload another page has
-too is a revisit: it names that page and carries no payload.
+too is a revisit: it names that page and carries no payload.  Archives of other writers are read as well.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterator
 
@@ -57,6 +58,8 @@ def unchunked(framed: bytes) -> bytes:
         end = framed.index(b"\r\n", at)
         size = int(framed[at:end].split(b";")[0], 16)
         at = end + 2 + size
+        if not size and framed.endswith(b"\r\n\r\n"):  # fields may follow the last chunk
+            return b"".join(parts)
         if framed[at:at + 2] != b"\r\n":
             raise ValueError("a chunk ends early")
         if not size:
@@ -118,56 +121,88 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers, by lower-case name, and block of each record of an archive file."""
-    data, at = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data, 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split("\r\n")
-        head = {k.lower(): v for k, v in (x.split(": ", 1) for x in lines[1:])}
-        start = end + 4
-        at = start + int(head["content-length"]) + 4
-        yield head, data[start:at - 4]
-
-
-def _payload(block: bytes) -> tuple[int, str | None]:
-    """Length and digest of an HTTP response's payload; a revisit has only the length, in its headers."""
+    """Headers, by lower-case name, and block of each record of an archive file; ValueError if it is cut off."""
+    source = io.BytesIO(data)
+    if data[:2] == b"\x1f\x8b":  # unpacked as it is read, so that a large archive is never held whole
+        source = io.BufferedReader(gzip.GzipFile(fileobj=source), 1 << 20)
+    while line := source.readline():
+        if not line.strip():
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"no record starts with {line[:40]!r}")
+        head, name = {}, ""
+        while (line := source.readline()).strip():
+            if line[:1] in b" \t":  # the line before goes on
+                head[name] += " " + line.decode(errors="replace").strip()
+            else:
+                name, _, value = line.decode(errors="replace").partition(":")
+                name = name.strip().lower()
+                head[name] = value.strip()
+        size = int(head["content-length"])
+        block = source.read(size)
+        if len(block) < size:
+            raise ValueError(f"record {head.get('warc-record-id')} ends early")
+        yield head, block
+
+
+def _payload(kind: str, block: bytes) -> tuple[int | None, str | None]:
+    """Length and digest of a record's payload; a revisit has at most the length, in its headers."""
     head, _, body = block.partition(b"\r\n\r\n")
-    if size := re.search(rb"(?i)\r\ncontent-length: *(\d+)", head):
-        return int(size[1]), None
-    payload = unchunked(body)
-    return len(payload), payload_digest(payload)
+    if kind == REVISIT:
+        size = re.search(rb"(?i)\r\ncontent-length: *(\d+)", head)
+        return int(size[1]) if size else None, None
+    if not block.startswith(b"HTTP/"):
+        body = block
+    # some crawlers undo the framing, but keep the header that announces it
+    elif re.search(rb"(?i)\r\ntransfer-encoding:[^\r]*chunked", head) and re.match(rb"[0-9A-Fa-f]+[ \t]*(;[^\r\n]*)?\r\n", body):
+        body = unchunked(body)
+    return len(body), payload_digest(body)
 
 
-def _page(name: str | None) -> int | None:
-    return int(name.strip("<>").split(":")[2]) if name else None
+RECORD_SCHEMA = "record_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string"
+#: Parsed segments are handed on in batches of about this many bytes.
+BATCH_BYTES = 32 << 20
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` for each record written by :func:`write_archives`.
+def _batch(rows: list, schema: str) -> pa.RecordBatch:
+    types = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = pa.schema([(name, types[kind]) for name, kind in (x.split() for x in schema.split(", "))])
+    return pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows) if rows else [[]] * len(fields), fields)], schema=fields)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """``(record_id, url, record_type, refers_to, payload_bytes, payload_digest)`` of each response and revisit below ``path``.
 
-    A record whose segments are missing or don't add up to its total length fails the read.
+    The payload is the body of an HTTP response, or the whole block of another one.  ``refers_to`` and a revisit's length and
+    digest are null where the archive doesn't tell.  Other types of record are left out; of records that repeat an id there is one row.
+    A record that is cut off, or whose segments are missing or don't add up to its total length, fails the read.
     """
-    schema = "page_id long, number int, total long, record_type string, refers_to long, payload_bytes long, payload_digest string, block binary"
-    names = [x.split()[0] for x in schema.split(", ")]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    schema = f"{RECORD_SCHEMA}, number int, total long, block binary"
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                rows = []
+                rows, held = [], 0
                 for head, block in parse_records(content.as_py()):
-                    kind, number = head["warc-type"], head.get("warc-segment-number")
-                    page, total = _page(head.get("warc-segment-origin-id") or head["warc-record-id"]), head.get("warc-segment-total-length")
-                    size, digest = (None, None) if number else _payload(block)
-                    digest = digest or head.get("warc-payload-digest", "sha1:")[5:]
-                    rows.append((page, int(number or 1), int(total) if total else None, None if kind == CONTINUATION else kind,
-                                 _page(head.get("warc-refers-to")), size, digest, block if number else None))
-                if rows:
-                    yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
+                    kind, number, total = head["warc-type"], head.get("warc-segment-number"), head.get("warc-segment-total-length")
+                    if not number and kind not in (RESPONSE, REVISIT):
+                        continue
+                    size, digest = (None, None) if number else _payload(kind, block)
+                    told = head.get("warc-payload-digest", "")
+                    rows.append((head.get("warc-segment-origin-id") or head["warc-record-id"], head.get("warc-target-uri"),
+                                 None if kind == CONTINUATION else kind, head.get("warc-refers-to"), size,
+                                 digest or (told[5:] if told.startswith("sha1:") else None), int(number or 1),
+                                 int(total) if total else None, block if number else None))
+                    held += len(block) if number else 0
+                    if held > BATCH_BYTES:
+                        yield _batch(rows, schema)
+                        rows, held = [], 0
+                yield _batch(rows, schema)
 
     segments = spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, schema)
     kept = F.expr("array_sort(collect_set(struct(number, block)) filter (where block is not null))")
-    whole = segments.groupBy("page_id").agg(*[F.max(x).alias(x) for x in ("total", "record_type", "refers_to", "payload_bytes", "payload_digest")], kept.alias("segments"))
+    names = [x.split()[0] for x in RECORD_SCHEMA.split(", ")]
+    whole = segments.groupBy("record_id").agg(*[F.max(x).alias(x) for x in (*names[1:], "total")], kept.alias("segments"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,10 +211,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 if row["segments"]:
                     block = b"".join(x["block"] for x in row["segments"])
                     if len(block) != row["total"] or [x["number"] for x in row["segments"]] != list(range(1, len(row["segments"]) + 1)):
-                        raise ValueError(f"the segments of page {row['page_id']} are not complete")
-                    row["payload_bytes"], row["payload_digest"] = _payload(block)
-                rows.append([row[x] for x in ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")])
-            yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()))],
-                                  ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]) if rows else batch.slice(0, 0)
+                        raise ValueError(f"the segments of {row['record_id']} are not complete")
+                    if row["record_type"] not in (RESPONSE, REVISIT):
+                        continue
+                    size, digest = _payload(row["record_type"], block)
+                    row |= {"payload_bytes": size, "payload_digest": digest or row["payload_digest"]}
+                rows.append([row[x] for x in names])
+            yield _batch(rows, RECORD_SCHEMA)
+
+    return whole.mapInArrow(join, RECORD_SCHEMA)
+
+
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` for each record written by :func:`write_archives`."""
+    def page(column: str):
+        return F.regexp_extract(column, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long").alias("page_id" if column == "record_id" else column)
 
-    return whole.mapInArrow(join, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return read_records(spark, path).select(page("record_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import re
@@ -296,6 +297,39 @@ def test_archives_round_trip(spark, tmp_path, compression):
         assert (rows[k].record_type, rows[k].refers_to) == (("response", None) if last == k else ("revisit", last))
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """Other ids, types of record, framings and header styles; all records are made up for this test."""
+    def record(kind: str, name: str, block: bytes, *more: str) -> bytes:
+        head = "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID:<urn:uuid:{name}>", *more, f"content-length:  {len(block)}"])
+        return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\n"
+    chunks = b"3;x=y\r\nabc\r\n2\r\nde\r\n0\r\nExpires: never\r\n\r\n"
+    records = [
+        record("warcinfo", "info", b"software: none"), record("request", "ask", b"GET / HTTP/1.1\r\n\r\n"),
+        record("response", "plain", http + b"Content-Length: 5\r\n\r\nabcde", "WARC-Target-URI: http://a.example/", "X-Long: one", "  two"),
+        record("response", "framed", http + b"transfer-encoding: Chunked\r\n\r\n" + chunks),
+        record("response", "unframed", http + b"Transfer-Encoding: chunked\r\n\r\n<p>abcde"),
+        record("response", "dns", b"a.example. 60 IN A 192.0.2.1"),
+        record("revisit", "again", http + b"\r\n", "WARC-Refers-To: <urn:uuid:plain>", "WARC-Payload-Digest: sha1:ABC"),
+        record("metadata", "long", b"fetch", "WARC-Segment-Number: 1"),
+        record("continuation", "long2", b"Time", "WARC-Segment-Number: 2", "WARC-Segment-Origin-ID: <urn:uuid:long>", "WARC-Segment-Total-Length: 9"),
+    ]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    rows = {r.record_id[10:-1]: tuple(r)[1:] for r in web_archive.read_records(spark, str(tmp_path / "in")).collect()}
+    digest = web_archive.payload_digest
+    assert rows == {
+        "plain": ("http://a.example/", "response", None, 5, digest(b"abcde")),
+        "framed": (None, "response", None, 5, digest(b"abcde")),
+        "unframed": (None, "response", None, 8, digest(b"<p>abcde")),
+        "dns": (None, "response", None, 28, digest(b"a.example. 60 IN A 192.0.2.1")),
+        "again": (None, "revisit", "<urn:uuid:plain>", None, "ABC"),
+    }
+    with pytest.raises(ValueError):
+        list(web_archive.parse_records(records[2][:-9]))
+
+
 def test_pieces_are_the_most_likely_and_restore_the_text(docs, texts, nothing):
     pieces = {b" a": 256, b"ab": 257, b" ab": 258, b"b": 259, b"  ": 260, "é".encode(): 261, b"abb": 262}
     scores = np.concatenate([np.zeros(256), -np.array([1.0, 2.5, 2.0, 3.0, 4.0, 1.0, 2.2])])
