@@ -8,9 +8,10 @@ most once per dataset.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stagewise.operators import attribution, summary
@@ -33,6 +34,7 @@ class Telemetry:
                          SENSOR_B.topic: sensor_b}
         self.plan = plan
         self.on_invalid = on_invalid
+        self.spans: dict[str, Row] | None = None  # times and machines that readings are limited to, per stage process
 
     @classmethod
     def from_tables(cls, spark: SparkSession, base_dir: str, **kwargs) -> "Telemetry":
@@ -49,6 +51,35 @@ class Telemetry:
         return Telemetry(self.spark, *(m.where(condition) for m in self.messages.values()),
                          plan=self.plan, on_invalid=self.on_invalid)
 
+    def of_products(self, choose: Callable[[DataFrame], DataFrame]) -> "Telemetry":
+        """The same dataset with only some products: those whose stage 1 intervals ``choose`` keeps.
+
+        They are chosen before any reading is joined, and only readings from their time range and range of machines
+        are shuffled, so a look at a few products doesn't attribute every reading.
+        """
+        done = self.stage_intervals
+        first = choose(done.where(F.col("process") == F.lit(STAGE_1.process))).checkpoint()
+        key = list(summary.PRODUCT_KEY)
+        second = done.where(F.col("process") == F.lit(STAGE_2.process)).join(first.select(*key), key, "left_semi")
+        chosen = Telemetry(self.spark, *self.messages.values(), plan=self.plan, on_invalid=self.on_invalid)
+        chosen.stage_intervals = first.unionByName(second).checkpoint()
+        spans = chosen.stage_intervals.where("process_start <= process_end and equipment_id is not null").groupBy("process").agg(
+            F.min("process_start").alias("start"), F.max("process_end").alias("end"),
+            F.min("equipment_id").alias("first_machine"), F.max("equipment_id").alias("last_machine"))
+        chosen.spans = {row["process"]: row for row in spans.collect()}
+        return chosen
+
+    def _in_span(self, stage: Stage) -> Column:
+        """Whether a decoded reading can belong to an interval of the stage, as far as the spans tell."""
+        if self.spans is None:
+            return F.lit(True)
+        span = self.spans.get(stage.process)
+        if span is None:
+            return F.lit(False)
+        start, end = (F.lit(span[x].isoformat()).cast("timestamp_ntz") for x in ("start", "end"))
+        return F.col("event_time").between(start, end) & F.col(stage.equipment_field).between(
+            span["first_machine"], span["last_machine"])
+
     # decoded inputs -----------------------------------------------------
     def decoded(self, topic, dedupe: bool = True) -> DataFrame:
         return decode(self.messages[topic.topic], topic, on_invalid=self.on_invalid, dedupe=dedupe)
@@ -97,7 +128,7 @@ class Telemetry:
     # attribution --------------------------------------------------------
     def pairs(self, stage: Stage, extra: tuple[str, ...] = ()) -> DataFrame:
         return attribution.attribute(
-            stage, self.stage_intervals, self.decoded(stage.topic, dedupe=False),
+            stage, self.stage_intervals, self.decoded(stage.topic, dedupe=False).where(self._in_span(stage)),
             plan=self.plan, profile=self.profiles[stage.process], extra=extra,
         )
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from stagewise.plans import core, quality
+import pytest
+
+from stagewise.plans import core, dashboard, quality
+from stagewise.plans.telemetry import Telemetry
 
 
 def _plan(df) -> str:
@@ -35,3 +38,18 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     intervals = _plan(core.process_intervals(spark, sf0001))
     # the interval job needs only the message text
     assert "ReadSchema: struct<value:string>" in intervals
+
+
+def test_a_preview_holds_whole_summary_rows(spark, odd):
+    data = Telemetry.from_tables(spark, odd)
+    products = {(r.serial_no, r.equipment_id): r for r in data.product_summary().collect()}
+    found = dashboard.summary_preview(spark, odd).collect()
+    assert len(found) == min(20, len(products)) == len({(r.serial_no, r.equipment_id) for r in found})
+    for row in found:
+        whole = products[row.serial_no, row.equipment_id]
+        assert [pytest.approx(x) if isinstance(x, float) else x for x in whole] == list(row)
+
+
+def test_no_products_are_chosen_from_none(spark, odd):
+    none = Telemetry.from_tables(spark, odd).of_products(lambda stage1: stage1.where("false"))
+    assert none.product_summary().collect() == []
