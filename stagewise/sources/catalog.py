@@ -13,6 +13,8 @@ from __future__ import annotations
 import logging
 import uuid
 import warnings
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ DETAIL_TABLE = "product_sensor_events"
 #: What other systems pick up: quarantined messages, alerts and changes.
 FEEDS_DATABASE = "plant_telemetry_feeds"
 
+SOURCE_PROPERTY = "stored_from"
+
 log = logging.getLogger(__name__)
 
 
@@ -35,14 +39,34 @@ def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> No
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
 
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, times), which changes whenever any of them does."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "[!._]*")
+             .load(paths).select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    total = files.agg(F.count("file").alias("files"), F.sum("file").alias("digest")).first()
+    return f"{total.files}_{total.digest}"
+
+
+def version_of(spark: SparkSession, name: str, source: str) -> str | None:
+    """The folder of a table's current version, if that was stored from ``source``."""
+    if not spark.catalog.tableExists(name):
+        return None
+    noted = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == SOURCE_PROPERTY).first()
+    # The property names its version, so one left by an earlier version says nothing about this one.
+    location, _, stored_from = noted["value"].rpartition(" ") if noted else ("", "", "")
+    current = table_location(spark, name).rstrip("/").rpartition("/")[2]
+    return location if stored_from == source and location.rpartition("/")[2] == current else None
+
+
 def store_table(df: DataFrame, schema: T.StructType, table: str,
-                database: str = DEFAULT_DATABASE, fmt: str = "parquet") -> str:
+                database: str = DEFAULT_DATABASE, fmt: str = "parquet", source: str | None = None) -> str:
     """Create or replace ``database.table`` with exactly ``schema`` and the rows of ``df``.
 
     The database is created when missing.  Each call writes a folder of its own and then
     points the table at it.  So writers don't touch each other's files, a reader keeps the
     version it began with, and a failed write changes nothing.  Folders of earlier versions
-    stay for readers; a retention job may remove them.  Returns the qualified name.
+    stay for readers; a retention job may remove them.  ``source`` (without spaces) notes what the
+    rows were made from, for :func:`version_of`.  Returns the qualified name.
     """
     spark = df.sparkSession
     ensure_database(spark, database)
@@ -55,6 +79,8 @@ def store_table(df: DataFrame, schema: T.StructType, table: str,
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {fmt} LOCATION '{location}'")
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    if source:
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{location} {source}')")
     spark.catalog.refreshTable(name)
     return name
 
@@ -64,6 +90,22 @@ def store_feed(rows: DataFrame, table: str, database: str = FEEDS_DATABASE) -> D
     return rows.sparkSession.table(store_table(rows, rows.schema, table, database))
 
 
+def append_feed(rows: DataFrame, table: str, keys: list[str], source: str, database: str = FEEDS_DATABASE) -> DataFrame:
+    """Add the rows whose keys the feed doesn't hold yet, and read the feed back.
+
+    A row once handed out is never written again.  Rows of another ``source`` start a feed of their own.
+    """
+    spark, name = rows.sparkSession, qualified(database, table)
+    folder = version_of(spark, name, source)
+    if folder is None:
+        return spark.table(store_table(rows, rows.schema, table, database, source=source))
+    known = spark.table(name).select(*[F.col(k).alias(f"__{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    rows.join(known, same, "left_anti").write.mode("append").parquet(folder)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def read_table_guarded(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
     """Rows of a stored table; a warning and zero rows of ``schema`` when it does not exist yet."""
     if not spark.catalog.tableExists(name):

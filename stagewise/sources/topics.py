@@ -9,6 +9,8 @@ be JSON strings, measures JSON numbers, and every field may be missing or null.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +84,11 @@ def table_path(base_dir: str, spec: TopicSpec) -> str:
     return f"{base_dir.rstrip('/')}/{spec.table}.parquet"
 
 
+def source_tag(base_dir: str) -> str:
+    """A short name for a folder of landed tables, the same on every run."""
+    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+
+
 def read_messages(spark: SparkSession, base_dir: str, spec: TopicSpec) -> DataFrame:
     """Batch read of a landed message table (all offsets, as delivered).
 

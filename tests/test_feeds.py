@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from stagewise.plans import core, history
-from stagewise.sources.catalog import FEEDS_DATABASE
+from stagewise.plans import core, dashboard, history, ingest, tables
+from stagewise.sources.catalog import FEEDS_DATABASE, append_feed, table_location
 from stagewise.sources.topics import tagged_stream
-from stagewise.streaming.summary_job import SummaryTables, run_summary_stream
+from stagewise.streaming.store import list_dirs
+from stagewise.streaming.summary_job import SummaryTables, default_root, run_summary_stream
 
 
 @pytest.mark.parametrize(("job", "table"), [
@@ -32,3 +37,46 @@ def test_stream_sets_invalid_messages_aside_or_fails(spark, odd, tmp_path):
     strict = SummaryTables(spark, str(tmp_path / "strict"), on_invalid="fail")
     with pytest.raises(Exception, match="invalid message on"):
         run_summary_stream(spark, tagged_stream(spark, odd), strict).awaitTermination()
+
+
+def test_feed_takes_only_new_keys_and_keeps_what_was_handed_out(spark):
+    rows = spark.createDataFrame([("a", None, 1), (None, None, 2)], "serial STRING, machine STRING, hour INT")
+    assert append_feed(rows, "appended", ["serial", "machine"], "plant", "append_test").count() == 2
+    location = table_location(spark, "append_test.appended")
+    later = rows.withColumn("hour", F.lit(9)).unionByName(spark.createDataFrame([("b", "m", 3)], rows.schema))
+    feed = append_feed(later, "appended", ["serial", "machine"], "plant", "append_test")
+    assert sorted(feed.collect(), key=lambda r: r.hour) == [("a", None, 1), (None, None, 2), ("b", "m", 3)]
+    assert table_location(spark, "append_test.appended") == location
+    assert append_feed(rows, "appended", ["serial", "machine"], "other", "append_test").count() == 2
+
+
+def test_changes_keep_their_first_commit_time(spark, odd):
+    def committed():
+        history.summary_change_feed(spark, odd)
+        return sorted(r[0] for r in spark.table(f"{FEEDS_DATABASE}.summary_changes").select("committed_at").collect())
+
+    assert committed() == committed()
+
+
+def test_a_topic_state_is_published_once(spark, odd):
+    root = default_root(spark, "published", odd)
+    for _ in range(2):
+        ingest.publish_sensor_json(spark, odd)
+    assert [len(list_dirs(spark, f"{root}/{state}")) for state in list_dirs(spark, root)] == [1]
+
+
+def test_charts_read_the_stored_summary_until_messages_land(spark, odd, tmp_path):
+    folder = tmp_path / "topics"
+    shutil.copytree(odd, folder)
+    first = dashboard.disturbance_breakdown(spark, str(folder))
+    location = table_location(spark, "plant_telemetry.product_summary")
+    again = dashboard.disturbance_breakdown(spark, str(folder))
+    assert table_location(spark, "plant_telemetry.product_summary") == location
+    plan = again._jdf.queryExecution().toString()
+    assert "Join" not in plan and "parseJson" not in plan
+    assert sorted(first.collect()) == sorted(again.collect())
+    # The markers are gone: the stored summary is outdated, and the new one is empty.
+    markers = folder / "process_event_messages.parquet"
+    pq.write_table(pq.read_table(markers).slice(0, 0), markers)
+    assert dashboard.disturbance_breakdown(spark, str(folder)).isEmpty()
+    assert tables.current_summary(spark, odd).count() == core.product_summary(spark, odd).count()
