@@ -198,11 +198,11 @@ def late_reading_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy(*iv.INTERVAL_KEYS, F.col("event_time").alias("process_end"))
         .agg(F.min("published_at").alias("end_published"))
     )
-    done = data.completed.alias("i").join(
+    done = data.stage_intervals.alias("i").join(
         end_published.alias("e"),
         [F.col(f"i.{c}").eqNullSafe(F.col(f"e.{c}")) for c in (*iv.INTERVAL_KEYS, "process_end")],
         "left",
-    ).select("i.*", "e.end_published")
+    ).select("i.*", "e.end_published").checkpoint()  # joined with the readings of both stages
     out = []
     for stage in STAGES:
         pairs = attribute(stage, done, data.decoded(stage.topic, dedupe=False), plan=data.plan,

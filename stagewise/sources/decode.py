@@ -2,8 +2,8 @@
 
 The payload is parsed once into a VARIANT with ``try_parse_json``.  The parser stops
 after the first value, so the text is parsed as the only element of a list: text
-after the object then makes it invalid.  Every
-declared field is type-checked JVM-side with ``schema_of_variant``: a string
+after the object then makes it invalid.  One pass over the object takes out the declared fields.  Every
+one is type-checked JVM-side with ``schema_of_variant``: a string
 field must hold a JSON string, a measure a JSON number, and either may be
 missing or null.  ``from_json`` cannot enforce this (it silently turns a number
 into text and a quoted number into NULL), so it is not used here.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stagewise.functions.timecols import parse_plant_time
 from stagewise.sources.topics import MESSAGE_COLUMNS, TopicSpec
 
-_NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+_NUMBER_OR_NULL = r"^(VOID\z|BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
 
 # A JSON number and nothing else; \z, unlike $, allows no line break after it.
 _NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -32,26 +32,27 @@ _NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 INVALID_MODES = ("drop", "fail")
 
 
+def _closed_once() -> Column:
+    """False for a text that closes the list around it by itself; such a text is rare, and only it is parsed once more."""
+    closes = F.col("value").rlike(r"\}\s*\]")
+    return F.when(closes, F.expr("try_parse_json(concat('{\"v\":', value, '}')) IS NOT NULL")).otherwise(True)
+
+
 def _one_object() -> Column:
     """True when the text is one JSON object; false or NULL otherwise."""
     first = F.expr("schema_of_variant(variant_get(__payload, '$[0]'))").startswith("OBJECT")
-    ok = F.coalesce(first, F.lit(False)) & F.expr("variant_get(__payload, '$[1]') IS NULL")
-    # a text that closes the list itself is rare, and only such a text is parsed once more
-    closes = F.col("value").rlike(r"\}\s*\]")
-    return ok & F.when(closes, F.expr("try_parse_json(concat('{\"v\":', value, '}')) IS NOT NULL")).otherwise(True)
+    return F.coalesce(first, F.lit(False)) & F.expr("variant_get(__payload, '$[1]') IS NULL") & _closed_once()
 
 
-def _type_ok(spec: TopicSpec) -> Column:
-    """True when the payload is one JSON object whose declared fields have the right JSON types."""
-    ok = _one_object()
+def _checked_fields(spec: TopicSpec, payload: Column, fields: Column) -> Column:
+    """The typed fields, and ``is_valid``: whether the payload is one JSON object whose declared fields have the right JSON types."""
+    ok, typed = fields.isNotNull() & F.try_variant_get(payload, "$[1]", "variant").isNull(), []
     for name in spec.fields:
-        kind = F.expr(f"schema_of_variant(variant_get(__payload, '$[0].{name}'))")
-        if name in spec.number_fields:
-            good = kind.rlike(_NUMBER_TYPES)
-        else:
-            good = kind == F.lit("STRING")
-        ok = ok & (kind.isNull() | (kind == F.lit("VOID")) | good)
-    return ok
+        kind = F.coalesce(F.schema_of_variant(fields[name]), F.lit("VOID"))
+        is_number = name in spec.number_fields
+        ok = ok & (kind.rlike(_NUMBER_OR_NULL) if is_number else kind.isin("STRING", "VOID"))
+        typed.append(F.try_variant_get(fields[name], "$", "double" if is_number else "string").alias(name))
+    return F.struct(F.coalesce(ok, F.lit(False)).alias("is_valid"), *typed)
 
 
 @contextmanager
@@ -68,28 +69,32 @@ def _repeated_fields(spark: SparkSession):
         spark.conf.set(name, before)
 
 
-def with_payload(messages: DataFrame, spec: TopicSpec) -> DataFrame:
-    """Add ``__payload`` (a one-element list as VARIANT, NULL when not JSON) and ``is_valid`` columns.
+def with_payload(messages: DataFrame) -> DataFrame:
+    """Add ``__payload``: a one-element list as VARIANT, NULL when not JSON.
 
-    The text is parsed once per row, or twice if it closes a list of its own.  The parse sits in a one-element
-    ``explode``: a later filter on ``is_valid`` cannot be pushed below the
-    generator that produces ``__payload``, so the optimiser never inlines the
-    parse into each of the field checks (which would parse the text once per
-    declared field).
+    The parse sits in a one-element ``explode``: a later filter cannot be pushed below the
+    generator that produces ``__payload``, so the optimiser never inlines the parse into each use of it.
     """
     with _repeated_fields(messages.sparkSession):
-        parsed = messages.select(
+        return messages.select(
             *messages.columns, F.explode(F.array(F.expr("try_parse_json(concat('[', value, ']'))"))).alias("__payload")
         )
-        return parsed.withColumn("is_valid", F.coalesce(_type_ok(spec), F.lit(False)))
 
 
-def _typed_fields(spec: TopicSpec) -> list[Column]:
-    cols = []
-    for name in spec.fields:
-        target = "double" if name in spec.number_fields else "string"
-        cols.append(F.expr(f"try_variant_get(__payload, '$[0].{name}', '{target}')").alias(name))
-    return cols
+def with_fields(messages: DataFrame, spec: TopicSpec) -> DataFrame:
+    """Add ``__fields``, the declared fields with their types, and ``is_valid``.
+
+    The text is parsed once per row, or twice if it closes a list of its own, in a one-element ``explode`` as in
+    :func:`with_payload`.  Only typed fields leave it.  Spark takes a VARIANT column for 2 kB a row, and so would take
+    the rows without it for far smaller than they are, and broadcast whole topics in joins.
+    """
+    declared = "struct<" + ", ".join(f"{name}: variant" for name in spec.fields) + ">"
+    with _repeated_fields(messages.sparkSession):
+        # each transform over a one-element list names a value, so that it is worked out once
+        rows = F.transform(F.array(F.expr("try_parse_json(concat('[', value, ']'))")), lambda payload: F.transform(
+            F.array(F.try_variant_get(payload, "$[0]", declared)), lambda fields: _checked_fields(spec, payload, fields))[0])
+        parsed = messages.select(*messages.columns, F.explode(rows).alias("__fields"))
+        return parsed.withColumn("is_valid", F.col("__fields.is_valid") & _closed_once())
 
 
 def decode(messages: DataFrame, spec: TopicSpec, *, on_invalid: str = "drop",
@@ -106,7 +111,7 @@ def decode(messages: DataFrame, spec: TopicSpec, *, on_invalid: str = "drop",
     """
     if on_invalid not in INVALID_MODES:
         raise ValueError(f"on_invalid must be one of {INVALID_MODES}, got {on_invalid!r}")
-    parsed = with_payload(messages, spec)
+    parsed = with_fields(messages, spec)
     if on_invalid == "fail":
         parsed = parsed.withColumn(
             "is_valid",
@@ -117,7 +122,7 @@ def decode(messages: DataFrame, spec: TopicSpec, *, on_invalid: str = "drop",
             ),
         )
     out = parsed.where("is_valid").select(
-        "topic_partition", "msg_offset", "published_at", *_typed_fields(spec)
+        "topic_partition", "msg_offset", "published_at", *[F.col(f"__fields.{name}") for name in spec.fields]
     )
     out = out.withColumn("event_time", parse_plant_time(F.col(spec.time_field)))
     if dedupe:
@@ -128,7 +133,7 @@ def decode(messages: DataFrame, spec: TopicSpec, *, on_invalid: str = "drop",
 def quarantine(messages: DataFrame, spec: TopicSpec, *, dedupe: bool = True) -> DataFrame:
     """The messages of one topic that fail decoding, raw text unchanged."""
     out = (
-        with_payload(messages, spec)
+        with_fields(messages, spec)
         .where(~F.col("is_valid"))
         .select(F.lit(spec.topic).alias("topic"), *MESSAGE_COLUMNS)
     )
@@ -143,9 +148,8 @@ def classify(messages: DataFrame, spec: TopicSpec) -> DataFrame:
     Used by quality reports and landing, which need valid and invalid messages
     side by side.  Rows landed twice are kept.
     """
-    parsed = with_payload(messages, spec)
-    time_text = F.expr(f"try_variant_get(__payload, '$[0].{spec.time_field}', 'string')")
-    equipment = F.expr(f"try_variant_get(__payload, '$[0].{spec.equipment_field}', 'string')")
+    parsed = with_fields(messages, spec)
+    time_text, equipment = F.col(f"__fields.{spec.time_field}"), F.col(f"__fields.{spec.equipment_field}")
     return parsed.select(
         F.lit(spec.topic).alias("topic"),
         *MESSAGE_COLUMNS,
@@ -171,7 +175,7 @@ def unquote_numbers(messages: DataFrame, spec: TopicSpec) -> DataFrame:
             shown = F.when(quoted, text).otherwise(shown)
         fields.append(F.concat(F.lit(f'"{name}":'), shown))
     mended = F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))
-    parsed = with_payload(messages, spec)
+    parsed = with_payload(messages)
     return parsed.withColumn("value", F.when(_one_object(), mended).otherwise(F.col("value"))).select(*messages.columns)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from stagewise.sources.decode import decode, quarantine, sent_fields
 from stagewise.sources.topics import SENSOR_A
 
@@ -15,6 +17,21 @@ def test_a_repeated_field_is_no_fault(spark):
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
+def test_decoded_rows_are_not_taken_for_small(spark, tmp_path):
+    """Spark broadcasts a table that it takes for small, whatever its real size."""
+    text = F.format_string('{"unit":"m%d","status":"RUNNING","value_temp":1.5}', "id")  # made up for this test
+    spark.range(20000).select(F.col("id").alias("msg_offset"), F.lit(0).alias("topic_partition"), F.current_timestamp().alias("published_at"),
+                              text.alias("value")).write.parquet(str(tmp_path / "messages"))
+    landed = spark.read.parquet(str(tmp_path / "messages"))
+    decoded = decode(landed, SENSOR_A, dedupe=False)
+    assert decoded.count() == 20000
+
+    def taken_for(rows):
+        return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+    assert taken_for(decoded) > taken_for(landed) / 4
+
+
 def test_sent_fields_keep_each_type_of_a_repeated_field(spark):
     texts = ['{"a": 1, "a": "x", "a": 2, "\\u0061b": null, "o": {"in": [1]}, "l": [], "t": true}', "{}", "[]", "junk",
              '{"a": 1} {"b": 2}', "{'a': 1}", None, ""]  # made up for this test
