@@ -11,6 +11,7 @@ from stagewise.operators.ordered import previous_row
 from stagewise.operators.range_join import BinPlan, prepare_intervals, prepare_points, range_join
 from stagewise.operators.stages import STAGE_1
 from stagewise.plans.telemetry import Telemetry
+from stagewise.session import checkpoint_root
 from stagewise.sources.topics import SENSOR_A
 
 DISTURBED = "RUNNING_WITH_DISTURBANCE"
@@ -27,10 +28,12 @@ def stop_precursors_of(readings: DataFrame, lead_in_seconds: int = LEAD_IN_SECON
     """
     rows = readings.where("unit is not null and event_time is not null and status is not null").select(
         "unit", *MESSAGE_ID, "event_time", "status", "value_temp", "value_vibration")
+    checkpoint_root(readings.sparkSession)
+    rows = rows.checkpoint()  # decoded once for the onsets, the lead-ins and the normal levels
     order = [F.col(c) for c in ("event_time", *MESSAGE_ID)]
     onsets = previous_row(rows, ["unit"], "event_time", order, ["status"])
     onsets = onsets.where((F.col("status") == DISTURBED) & (F.col("prev_status") != DISTURBED)).select(
-        "unit", *MESSAGE_ID, F.col("event_time").alias("onset_time"))
+        "unit", *MESSAGE_ID, F.col("event_time").alias("onset_time")).checkpoint()
     running = rows.where(F.col("status") == NORMAL_STATUS)
 
     onset_us = epoch_micros(F.col("onset_time"))

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+from pyspark.sql import functions as F
 
 TABLES = ("process_event_messages", "sensor_a_messages", "sensor_b_messages")
 
@@ -56,3 +57,14 @@ def assert_same_rows(df, sql: str, base_dir: str, rel: float = 1e-9) -> None:
     for a, b in zip(rows_s, rows_d):
         if not all(_close(x, y, rel) for x, y in zip(a, b)):
             raise AssertionError(f"rows differ:\nspark:     {a}\nreference: {b}")
+
+
+def counted(rows, column: str):
+    """The rows, and an accumulator of how many were worked out, repeats included."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def passed(value):
+        seen.add(1)
+        return value
+
+    return rows.withColumn(column, F.udf(passed, rows.schema[column].dataType)(column)), seen
