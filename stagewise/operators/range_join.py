@@ -14,7 +14,8 @@ the bin becomes part of the equi-join key:
   times wider than the one below) so that no interval explodes into more than
   ``max_bins`` rows, whatever its length; a bad clock or a reused serial cannot
   blow the plan up;
-* the rare coarse-level intervals meet the points in a salted join;
+* the rare coarse-level intervals are listed by bin and broadcast, so that the points are read once for all levels; if
+  they are too many for that, they meet the points in a salted join of their own;
 * points can be de-duplicated inside the join's own shuffle: whole-row copies
   share key and bin, so they land in the same partition and the de-duplication
   needs no extra exchange.
@@ -42,6 +43,7 @@ class BinPlan:
     max_bins: int = 64
     levels: int = 5
     salt_buckets: int = 32
+    broadcast_rows: int = 200_000  # coarse-level intervals, counted once per bin, that may be broadcast
 
     def width_us(self, level: int) -> int:
         return int(self.width_seconds * MICROS_PER_SECOND) * (self.max_bins ** level)
@@ -125,6 +127,25 @@ def prepare_points(points: DataFrame, key: str, time: str, plan: BinPlan = DEFAU
     return out
 
 
+def _join_listed(intervals: DataFrame, points: DataFrame, interval_key: str, point_key: str, plan: BinPlan,
+                 coarse_levels: list[int]) -> DataFrame:
+    """The range join in one pass over the points.
+
+    Each point takes the lists of intervals that touch its bin, one list per level, and keeps those that contain it.
+    """
+    interval = F.struct(*[c for c in intervals.columns if c not in ("__lvl", "__bin")])
+    found = points
+    for level in [0, *coarse_levels]:
+        lists = _explode_bins(intervals.where(F.col("__lvl") == level), plan).groupBy(
+            F.col(interval_key).alias(f"__key{level}"), F.col("__bin").alias(f"__bin{level}")).agg(
+            F.collect_list(interval).alias(f"__list{level}"))
+        on = (F.col(point_key) == F.col(f"__key{level}")) & (
+            (F.col("__bin") if level == 0 else _bin(F.col("__t"), plan.width_us(level))) == F.col(f"__bin{level}"))
+        found = found.join(F.broadcast(lists) if level else lists, on, "left")
+    near = F.concat(*[F.coalesce(f"__list{level}", F.array()) for level in [0, *coarse_levels]])
+    return found.select(*points.columns, F.inline(near)).where(F.col("__t").between(F.col("__s"), F.col("__e")))
+
+
 def range_join(prepared_intervals: DataFrame, prepared_points: DataFrame, *,
                interval_key: str, point_key: str, plan: BinPlan = DEFAULT_BIN_PLAN,
                profile: dict[int, int] | None = None,
@@ -148,6 +169,11 @@ def range_join(prepared_intervals: DataFrame, prepared_points: DataFrame, *,
     inside = (F.col("pt.__t") >= F.col("iv.__s")) & (F.col("pt.__t") <= F.col("iv.__e"))
     out_cols = [F.col(f"iv.{c}") for c in iv_cols] + [F.col(f"pt.{c}") for c in pt_cols]
 
+    coarse_levels = sorted(level for level, rows in profile.items() if level > 0 and rows > 0)
+    if coarse_levels and sum(profile[level] for level in coarse_levels) <= plan.broadcast_rows:
+        return _join_listed(prepared_intervals, prepared_points, interval_key, point_key, plan, coarse_levels).select(
+            *iv_cols, *pt_cols)
+
     fine = _explode_bins(prepared_intervals.where(F.col("__lvl") == 0), plan).alias("iv")
     result = pt.join(
         fine,
@@ -157,7 +183,6 @@ def range_join(prepared_intervals: DataFrame, prepared_points: DataFrame, *,
         "inner",
     ).select(*out_cols)
 
-    coarse_levels = sorted(level for level, rows in profile.items() if level > 0 and rows > 0)
     if coarse_levels:
         coarse = _explode_bins(prepared_intervals.where(F.col("__lvl") > 0), plan)
         lb = F.explode(F.array(*[

@@ -8,9 +8,9 @@ aggregate rather than by a join afterwards: their NULL reading makes COUNT 0
 and the means NULL, and the aggregate is computed partially on the map side.
 
 The product summary left-joins stage 2 onto stage 1 by (serial_no,
-equipment_id) with plain equality, so a NULL key never matches; such rows
-bypass the join entirely, which also keeps a pile of NULL keys from landing in
-one shuffle partition.
+equipment_id) with plain equality, so a NULL key never matches.  Stage 1 has one
+row per such key, so NULL keys can't pile up in one shuffle partition, and its
+readings are decoded and attributed once.
 """
 
 from __future__ import annotations
@@ -135,14 +135,8 @@ FLAG_COLUMNS = (
 
 def join_stages(stage1: DataFrame, stage2: DataFrame) -> DataFrame:
     """Stage 1 rows with their stage 2 columns (all NULL when there is no match), flags kept."""
-    has_key = F.col("serial_no").isNotNull() & F.col("equipment_id").isNotNull()
     s2_cols = [c for c in stage2.columns if c not in PRODUCT_KEY]
-    keyed = stage1.where(has_key).join(stage2.where(has_key), list(PRODUCT_KEY), "left")
-    types = dict(stage2.dtypes)
-    unkeyed = stage1.where(~has_key).select(
-        *stage1.columns, *[F.lit(None).cast(types[c]).alias(c) for c in s2_cols]
-    )
-    return keyed.select(*stage1.columns, *s2_cols).unionByName(unkeyed)
+    return stage1.join(stage2, list(PRODUCT_KEY), "left").select(*stage1.columns, *s2_cols)
 
 
 def with_disturbance(joined: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from stagewise.plans import core, dashboard, quality
 from stagewise.plans.telemetry import Telemetry
+from tests.messages import message_table, write_tables
 
 
 def _plan(df) -> str:
@@ -32,6 +33,22 @@ def test_message_text_is_parsed_once_per_row(spark, sf0001):
     assert plan.count("parseJson") == 2
 
 
+def test_long_stages_decode_no_topic_twice(spark, tmp_path):
+    """On made-up messages: one product that takes a minute and one that takes three days."""
+    times = {"SN1": ("2026-03-02T00:00:00", "2026-03-02T00:01:00"), "SN2": ("2026-03-02T00:00:30", "2026-03-05T00:00:00")}
+    markers = [{"serial_no": serial, "process": process, "event_type": kind, "event_time_str": time, "equipment_id": "m1"}
+               for serial, bounds in times.items() for process in ("process_1", "process_2") for kind, time in zip(("start", "end"), bounds)]
+    moments = ["2026-03-02T00:00:10", "2026-03-02T00:00:40", "2026-03-03T12:00:00", "2026-03-05T00:00:00", "2026-03-05T00:00:01"]
+    folder = write_tables(str(tmp_path), {
+        "process-events": message_table(markers),
+        "sensor-a": message_table([{"event_time_str": t, "value_temp": 20.5, "unit": "m1"} for t in moments]),
+        "sensor-b": message_table([{"ts_str": t, "pressure": 1.5, "line": "m1"} for t in moments])})
+    products = core.product_summary(spark, folder)
+    assert sorted((r.serial_no, r.cnt_sensor_a, r.cnt_sensor_b) for r in products.collect()) == [("SN1", 2, 2), ("SN2", 3, 3)]
+    plan = products._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+
+
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(quality.topic_peek(spark, sf0001).select("topic"))
     assert "ReadSchema" in plan
