@@ -2,7 +2,7 @@
 
 The payload is parsed once into a VARIANT with ``try_parse_json``.  The parser stops
 after the first value, so the text is parsed as the only element of a list: text
-after the object then makes it invalid.  One pass over the object takes out the declared fields.  Every
+after the object then makes it invalid.  One pass over the list takes out the declared fields.  Every
 one is type-checked JVM-side with ``schema_of_variant``: a string
 field must hold a JSON string, a measure a JSON number, and either may be
 missing or null.  ``from_json`` cannot enforce this (it silently turns a number
@@ -44,9 +44,10 @@ def _one_object() -> Column:
     return F.coalesce(first, F.lit(False)) & F.expr("variant_get(__payload, '$[1]') IS NULL") & _closed_once()
 
 
-def _checked_fields(spec: TopicSpec, payload: Column, fields: Column) -> Column:
-    """The typed fields, and ``is_valid``: whether the payload is one JSON object whose declared fields have the right JSON types."""
-    ok, typed = fields.isNotNull() & F.try_variant_get(payload, "$[1]", "variant").isNull(), []
+def _checked_fields(spec: TopicSpec, objects: Column) -> Column:
+    """The typed fields, and ``is_valid``: whether there is one JSON object and its declared fields have the right JSON types."""
+    fields, typed = F.get(objects, F.lit(0)), []
+    ok = (F.size(objects) == 1) & fields.isNotNull()
     for name in spec.fields:
         kind = F.coalesce(F.schema_of_variant(fields[name]), F.lit("VOID"))
         is_number = name in spec.number_fields
@@ -85,15 +86,16 @@ def with_fields(messages: DataFrame, spec: TopicSpec) -> DataFrame:
     """Add ``__fields``, the declared fields with their types, and ``is_valid``.
 
     The text is parsed once per row, or twice if it closes a list of its own, in a one-element ``explode`` as in
-    :func:`with_payload`.  Only typed fields leave it.  Spark takes a VARIANT column for 2 kB a row, and so would take
-    the rows without it for far smaller than they are, and broadcast whole topics in joins.
+    :func:`with_payload`.  The last one types the fields, so that no VARIANT leaves it.  Spark takes a VARIANT column for
+    2 kB a row, and so would take the rows without it for far smaller than they are, and broadcast whole topics in joins.
     """
     declared = "struct<" + ", ".join(f"{name}: variant" for name in spec.fields) + ">"
     with _repeated_fields(messages.sparkSession):
-        # each transform over a one-element list names a value, so that it is worked out once
-        rows = F.transform(F.array(F.expr("try_parse_json(concat('[', value, ']'))")), lambda payload: F.transform(
-            F.array(F.try_variant_get(payload, "$[0]", declared)), lambda fields: _checked_fields(spec, payload, fields))[0])
-        parsed = messages.select(*messages.columns, F.explode(rows).alias("__fields"))
+        objects = F.try_variant_get("__payload", "$", f"array<{declared}>")
+        parsed = with_payload(messages)
+        # one explode per step, so that each is worked out once
+        for name, step in (("__objects", objects), ("__fields", _checked_fields(spec, F.col("__objects")))):
+            parsed = parsed.select(*messages.columns, F.explode(F.array(step)).alias(name))
         return parsed.withColumn("is_valid", F.col("__fields.is_valid") & _closed_once())
 
 
