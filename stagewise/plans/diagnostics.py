@@ -7,17 +7,20 @@ after their stage had already closed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagewise.functions.timecols import instant_micros, plant_time_to_instant_micros, whole_seconds_between
 from stagewise.operators import intervals as iv
 from stagewise.operators.attribution import MESSAGE_ID, attribute
-from stagewise.operators.ordered import previous_row
+from stagewise.operators.ordered import time_chunk
 from stagewise.operators.stages import STAGE_1, STAGE_2, STAGES
+from stagewise.operators.summary import PRODUCT_KEY
 from stagewise.plans.telemetry import Telemetry
 from stagewise.sources.topics import PROCESS_EVENTS, SENSOR_A, SENSOR_B
 
+GAP_CHUNK_SECONDS = 600
+
 
 def open_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage intervals still missing a start or an end."""
@@ -226,31 +229,36 @@ def _millis(a, b):
     return F.timestamp_diff("MILLISECOND", a, b)
 
 
+def longest_gaps(pairs: DataFrame) -> DataFrame:
+    """Per interval: its readings, the first and last time, and the longest gap between two of them in milliseconds.
+
+    Gaps are found within time chunks, and then between chunks that follow each other, so a very long interval on a busy
+    machine is spread over many tasks and the pairs are worked out once.
+    """
+    chunk = [*PRODUCT_KEY, "chunk"]
+    times = pairs.select(*PRODUCT_KEY, time_chunk(F.col("sensor_time"), GAP_CHUNK_SECONDS).alias("chunk"), "sensor_time")
+    before = F.lag("sensor_time").over(Window.partitionBy(*chunk).orderBy("sensor_time"))
+    chunks = times.withColumn("gap_ms", _millis(before, F.col("sensor_time"))).groupBy(*chunk).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("sensor_time").alias("first_t"), F.max("sensor_time").alias("last_t"),
+        F.max("gap_ms").alias("gap_ms"))
+    last_before = F.lag("last_t").over(Window.partitionBy(*PRODUCT_KEY).orderBy("chunk"))
+    return chunks.withColumn("between_ms", _millis(last_before, F.col("first_t"))).groupBy(*PRODUCT_KEY).agg(
+        F.sum("readings").alias("readings"), F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"),
+        F.max(F.greatest("gap_ms", "between_ms")).alias("inner_ms"))
+
+
 def reading_gaps_within_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per completed stage interval, its attributed readings and the longest silence in it.
 
     The silence counts from the start bound to the first reading, between
     consecutive readings (by time, then partition and offset) and from the last
     reading to the end bound, in seconds.  An interval without readings is
-    silent throughout; an inverted one has no silence (NULL).  Predecessors come
-    from the chunked ordered scan, so a very long interval on a busy machine is
-    still spread over many tasks.
+    silent throughout; an inverted one has no silence (NULL).
     """
     data = Telemetry.from_tables(spark, base_dir)
     out = []
     for stage in STAGES:
-        pairs = data.pairs(stage).select("serial_no", "equipment_id", "topic_partition", "msg_offset",
-                                         "sensor_time")
-        keyed = pairs.withColumn("__sk", F.coalesce(F.col("serial_no"), F.lit(""))).withColumn(
-            "__sn", F.col("serial_no").isNull())
-        order = [F.col("sensor_time"), F.col("topic_partition"), F.col("msg_offset")]
-        prev = previous_row(keyed, ["__sk", "__sn", "equipment_id"], "sensor_time", order, ["sensor_time"])
-        gaps = prev.groupBy("serial_no", "equipment_id").agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.min("sensor_time").alias("first_t"),
-            F.max("sensor_time").alias("last_t"),
-            F.max(_millis(F.col("prev_sensor_time"), F.col("sensor_time"))).alias("inner_ms"),
-        )
+        gaps = longest_gaps(data.pairs(stage))
         intervals = data.stage_intervals.where(F.col("process") == F.lit(stage.process))
         on = (F.col("i.serial_no").eqNullSafe(F.col("g.serial_no"))
               & F.col("i.equipment_id").eqNullSafe(F.col("g.equipment_id")))
