@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stagewise.plans import core, dashboard, diagnostics, quality
+from stagewise.plans import core, dashboard, diagnostics, history, quality
 from stagewise.plans.telemetry import Telemetry
 from tests.messages import message_table, write_tables
 
@@ -47,7 +47,8 @@ def test_long_stages_decode_no_topic_twice(spark, tmp_path):
     assert sorted((r.serial_no, r.cnt_sensor_a, r.cnt_sensor_b) for r in products.collect()) == [("SN1", 2, 2), ("SN2", 3, 3)]
     gaps = diagnostics.reading_gaps_within_stage(spark, folder)
     assert sorted({(r.serial_no, r.readings, r.max_gap_sec) for r in gaps.collect()}) == [("SN1", 2, 30.0), ("SN2", 3, 129600.0)]
-    for rows in (products, gaps):
+    states = history.product_states(Telemetry.from_tables(spark, folder))
+    for rows in (products, gaps, states):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Relation [") == 2
 
