@@ -145,12 +145,9 @@ def multi_attributed_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     for stage in STAGES:
         out.append(
             data.pairs(stage)
-            .groupBy(*MESSAGE_ID)
-            .agg(
-                F.count(F.lit(1)).alias("intervals"),
-                F.first("equipment_id").alias("equipment_id"),
-                F.first("sensor_time").alias("sensor_time"),
-            )
+            # the machine and time belong to the message; as keys, they keep the totals in a hash table without a sort
+            .groupBy(*MESSAGE_ID, "equipment_id", "sensor_time")
+            .agg(F.count(F.lit(1)).alias("intervals"))
             .where(F.col("intervals") >= 2)
             .select(F.lit(stage.sensor_type).alias("sensor_type"), *MESSAGE_ID, "equipment_id",
                     "sensor_time", "intervals")

@@ -48,7 +48,10 @@ def test_long_stages_decode_no_topic_twice(spark, tmp_path):
     gaps = diagnostics.reading_gaps_within_stage(spark, folder)
     assert sorted({(r.serial_no, r.readings, r.max_gap_sec) for r in gaps.collect()}) == [("SN1", 2, 30.0), ("SN2", 3, 129600.0)]
     states = history.product_states(Telemetry.from_tables(spark, folder))
-    for rows in (products, gaps, states):
+    shared = diagnostics.multi_attributed_readings(spark, folder)
+    assert sorted((r.sensor_type, r.msg_offset, r.intervals) for r in shared.collect()) == [("A", 1, 2), ("B", 1, 2)]
+    assert "first(equipment_id" not in shared._jdf.queryExecution().optimizedPlan().toString()
+    for rows in (products, gaps, states, shared):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Relation [") == 2
 
