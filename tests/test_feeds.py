@@ -67,7 +67,7 @@ def test_a_topic_state_is_published_once(spark, odd):
 
 def test_charts_read_the_stored_summary_until_messages_land(spark, odd, tmp_path):
     folder = tmp_path / "topics"
-    shutil.copytree(odd, folder)
+    shutil.copytree(odd, folder, copy_function=shutil.copyfile)  # without the modes: the originals may be read-only
     first = dashboard.disturbance_breakdown(spark, str(folder))
     location = table_location(spark, "plant_telemetry.product_summary")
     again = dashboard.disturbance_breakdown(spark, str(folder))
