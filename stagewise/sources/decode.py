@@ -1,12 +1,14 @@
 """Decoding message text into typed rows.
 
-The payload is parsed once into a VARIANT with ``try_parse_json``.  The parser stops
-after the first value, so the text is parsed as the only element of a list: text
-after the object then makes it invalid.  One pass over the list takes out the declared fields.  Every
-one is type-checked JVM-side with ``schema_of_variant``: a string
-field must hold a JSON string, a measure a JSON number, and either may be
+A string field must hold a JSON string, a measure a JSON number, and either may be
 missing or null.  ``from_json`` cannot enforce this (it silently turns a number
-into text and a quoted number into NULL), so it is not used here.
+into text and a quoted number into NULL).  It only reads plain messages, whose text a
+regular expression has found to be one flat object with fields of these types.
+
+Any other payload is parsed once into a VARIANT with ``try_parse_json``.  The parser stops
+after the first value, so the text is parsed as the only element of a list: text
+after the object then makes it invalid.  One pass over the list takes out the declared fields, and
+``schema_of_variant`` checks their types.  This takes over twice as long.
 
 A message is identified by ``(topic_partition, msg_offset)``; a row landed twice
 is one message.  Invalid messages never produce a decoded row; depending on
@@ -31,6 +33,29 @@ _NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 INVALID_MODES = ("drop", "fail")
 
+# In plain messages: a string without escapes, and a number with at most 15 digits, which every parser turns into the same double.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"(?![-.0-9]{17}|-[.0]*+[^.0-9])-?(?:0|[1-9][0-9]{0,14}+)(?:\.[0-9]++)?+"
+
+
+def _plain_object(spec: TopicSpec) -> str:
+    """A pattern for one flat object without escapes whose declared fields have the right JSON types.
+
+    It needn't cover every valid message.  The number of fields is limited because each takes stack space."""
+    strings, numbers = "|".join(spec.string_fields), "|".join(spec.number_fields)
+    kinds = [f'"(?:{strings})": ?+(?:{_PLAIN_STRING}|null)']
+    if numbers:
+        kinds.append(f'"(?:{numbers})": ?+(?:{_PLAIN_NUMBER}|null)')
+    kinds.append(f'(?!"(?:{"|".join(spec.fields)})"){_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|{_PLAIN_NUMBER}|null|true|false)')
+    field = f"(?:{'|'.join(kinds)})"
+    return rf"\A\{{{field}(?:, ?+{field}){{0,50}}+\}}\z"
+
+
+def _plain_fields(spec: TopicSpec) -> Column:
+    """The declared fields of a plain message; NULL for any other."""
+    declared = ", ".join(f"{name} {'double' if name in spec.number_fields else 'string'}" for name in spec.fields)
+    return F.when(F.col("value").rlike(_plain_object(spec)), F.from_json("value", declared))
+
 
 def _closed_once() -> Column:
     """False for a text that closes the list around it by itself; such a text is rare, and only it is parsed once more."""
@@ -44,10 +69,10 @@ def _one_object() -> Column:
     return F.coalesce(first, F.lit(False)) & F.expr("variant_get(__payload, '$[1]') IS NULL") & _closed_once()
 
 
-def _checked_fields(spec: TopicSpec, objects: Column) -> Column:
+def _checked_fields(spec: TopicSpec, objects: Column, closed_once: Column) -> Column:
     """The typed fields, and ``is_valid``: whether there is one JSON object and its declared fields have the right JSON types."""
     fields, typed = F.get(objects, F.lit(0)), []
-    ok = (F.size(objects) == 1) & fields.isNotNull()
+    ok = (F.size(objects) == 1) & fields.isNotNull() & closed_once
     for name in spec.fields:
         kind = F.coalesce(F.schema_of_variant(fields[name]), F.lit("VOID"))
         is_number = name in spec.number_fields
@@ -70,33 +95,37 @@ def _repeated_fields(spark: SparkSession):
         spark.conf.set(name, before)
 
 
-def with_payload(messages: DataFrame) -> DataFrame:
-    """Add ``__payload``: a one-element list as VARIANT, NULL when not JSON.
+def with_payload(messages: DataFrame, text: Column | None = None) -> DataFrame:
+    """Add ``__payload``: the text (by default ``value``) in a one-element list as VARIANT, NULL when not JSON.
 
     The parse sits in a one-element ``explode``: a later filter cannot be pushed below the
     generator that produces ``__payload``, so the optimiser never inlines the parse into each use of it.
     """
+    listed = F.concat(F.lit("["), F.col("value") if text is None else text, F.lit("]"))
     with _repeated_fields(messages.sparkSession):
-        return messages.select(
-            *messages.columns, F.explode(F.array(F.expr("try_parse_json(concat('[', value, ']'))"))).alias("__payload")
-        )
+        return messages.select(*messages.columns, F.explode(F.array(F.try_parse_json(listed))).alias("__payload"))
 
 
 def with_fields(messages: DataFrame, spec: TopicSpec) -> DataFrame:
-    """Add ``__fields``, the declared fields with their types, and ``is_valid``.
+    """Add ``__fields``, the declared fields with their types, ``is_valid`` and ``event_time``.
 
     The text is parsed once per row, or twice if it closes a list of its own, in a one-element ``explode`` as in
     :func:`with_payload`.  The last one types the fields, so that no VARIANT leaves it.  Spark takes a VARIANT column for
     2 kB a row, and so would take the rows without it for far smaller than they are, and broadcast whole topics in joins.
     """
     declared = "struct<" + ", ".join(f"{name}: variant" for name in spec.fields) + ">"
+    plain = F.col("__plain").isNotNull()
+    typed = F.struct(F.lit(True).alias("is_valid"), *[F.col(f"__plain.{name}") for name in spec.fields])
     with _repeated_fields(messages.sparkSession):
         objects = F.try_variant_get("__payload", "$", f"array<{declared}>")
-        parsed = with_payload(messages)
+        parsed = messages.select(*messages.columns, F.explode(F.array(_plain_fields(spec))).alias("__plain"))
+        parsed = with_payload(parsed, F.when(~plain, F.col("value")))
         # one explode per step, so that each is worked out once
-        for name, step in (("__objects", objects), ("__fields", _checked_fields(spec, F.col("__objects")))):
-            parsed = parsed.select(*messages.columns, F.explode(F.array(step)).alias(name))
-        return parsed.withColumn("is_valid", F.col("__fields.is_valid") & _closed_once())
+        parsed = parsed.select(*messages.columns, "__plain", F.explode(F.array(objects)).alias("__objects"))
+        checked = _checked_fields(spec, F.col("__objects"), _closed_once())
+        parsed = parsed.select(*messages.columns, F.explode(F.array(F.when(plain, typed).otherwise(checked))).alias("__fields"))
+        time = parse_plant_time(F.col(f"__fields.{spec.time_field}"))
+        return parsed.select(*messages.columns, "__fields", F.col("__fields.is_valid"), F.explode(F.array(time)).alias("event_time"))
 
 
 def decode(messages: DataFrame, spec: TopicSpec, *, on_invalid: str = "drop",
@@ -124,9 +153,8 @@ def decode(messages: DataFrame, spec: TopicSpec, *, on_invalid: str = "drop",
             ),
         )
     out = parsed.where("is_valid").select(
-        "topic_partition", "msg_offset", "published_at", *[F.col(f"__fields.{name}") for name in spec.fields]
+        "topic_partition", "msg_offset", "published_at", *[F.col(f"__fields.{name}") for name in spec.fields], "event_time"
     )
-    out = out.withColumn("event_time", parse_plant_time(F.col(spec.time_field)))
     if dedupe:
         out = out.dropDuplicates(["topic_partition", "msg_offset"])
     return out
@@ -151,13 +179,12 @@ def classify(messages: DataFrame, spec: TopicSpec) -> DataFrame:
     side by side.  Rows landed twice are kept.
     """
     parsed = with_fields(messages, spec)
-    time_text, equipment = F.col(f"__fields.{spec.time_field}"), F.col(f"__fields.{spec.equipment_field}")
     return parsed.select(
         F.lit(spec.topic).alias("topic"),
         *MESSAGE_COLUMNS,
         "is_valid",
-        F.when(F.col("is_valid"), parse_plant_time(time_text)).alias("event_time"),
-        F.when(F.col("is_valid"), equipment).alias("equipment"),
+        F.when(F.col("is_valid"), F.col("event_time")).alias("event_time"),
+        F.when(F.col("is_valid"), F.col(f"__fields.{spec.equipment_field}")).alias("equipment"),
     )
 
 

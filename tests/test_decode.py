@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from stagewise.sources.decode import decode, quarantine, sent_fields
+from stagewise.sources.decode import _plain_object, classify, decode, quarantine, sent_fields
 from stagewise.sources.topics import SENSOR_A
 
 
@@ -38,3 +38,27 @@ def test_sent_fields_keep_each_type_of_a_repeated_field(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "value string")
     found = [sorted(map(tuple, r.fields)) for r in sent_fields(rows).select("fields").collect()]
     assert found == [[("a", "number"), ("a", "string"), ("ab", "null"), ("l", "array"), ("o", "object"), ("t", "boolean")], []]
+
+
+def test_plain_messages_decode_like_any_other(spark):
+    """A tab before the closing brace keeps a message from being plain, but changes nothing else."""
+    numbers = ["0", "-0", "-0.0", "-0.50", "28.05", "1e3", "007", "1.", "123456789012345", "0.12345678901234567", "9" * 40, '"1.5"', "null", "true"]
+    fields = [f'"value_temp": {n}' for n in numbers] + [
+        '"unit": "m1", "event_time_str": "2026-03-05T14:22:01.123456"', '"unit":"m1","unit":null', '"unit": ""', '"unit": 5', '"UNIT": 5',
+        '"unit": "caf\u00e9 \U0001f600", "status": "a,b:{}]}"', '"unit": "\\u006d1"', '"fw": {"unit": 5}', '"fw": 7, "unit": "m1"', '"unit": "a\tb"',
+        '"unit": "m1",', ", ".join(f'"x{k}": {k}' for k in range(3000)) + ', "unit": "m1"']  # made up for this test
+    rows = [(k, p, None, f"{{{text}{end}}}") for k, text in enumerate(fields) for p, end in enumerate(["", "\t"])]
+    messages = spark.createDataFrame(rows, "msg_offset long, topic_partition int, published_at timestamp, value string")
+    plain = {(r.msg_offset, r.topic_partition) for r in messages.where(F.col("value").rlike(_plain_object(SENSOR_A))).collect()}
+    assert {(0, 0), (4, 0), (8, 0), (14, 0), (15, 0), (22, 0)} <= plain and not any(p for _, p in plain)
+
+    def seen(found):
+        by_ending = [[], []]
+        for row in found.orderBy("msg_offset").collect():
+            values = row.asDict()
+            by_ending[values.pop("topic_partition")].append(str(values))
+        return by_ending
+
+    for found in (decode(messages, SENSOR_A), classify(messages, SENSOR_A).drop("value")):
+        first, second = seen(found)
+        assert first and first == second
