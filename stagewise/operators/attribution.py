@@ -57,18 +57,18 @@ def prepared_stage_intervals(stage: Stage, completed: DataFrame, plan: BinPlan =
 def attribute(stage: Stage, completed: DataFrame, decoded_readings: DataFrame, *,
               plan: BinPlan = DEFAULT_BIN_PLAN, profile: dict[int, int] | None = None,
               readings_deduplicated: bool = False, extra: tuple[str, ...] = (),
-              interval_extra: tuple[str, ...] = ()) -> DataFrame:
+              interval_extra: tuple[str, ...] = (), partitions: int | None = None) -> DataFrame:
     """Inner attribution: one row per (completed interval, contained reading).
 
     ``decoded_readings`` may still contain rows landed twice unless
     ``readings_deduplicated``; copies are then removed inside the join shuffle.
     ``extra`` names reading columns and ``interval_extra`` interval columns to
-    carry along.
+    carry along.  ``partitions`` is the number of tasks that join them, see :func:`prepare_points`.
     """
     intervals = prepared_stage_intervals(stage, completed, plan, interval_extra)
     points = prepare_points(
         stage_readings(stage, decoded_readings, extra), "reading_equipment", "sensor_time", plan,
-        dedupe_on=None if readings_deduplicated else MESSAGE_ID,
+        dedupe_on=None if readings_deduplicated else MESSAGE_ID, partitions=partitions,
     )
     if profile is None:
         profile = level_profile(intervals, plan)

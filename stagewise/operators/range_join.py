@@ -108,11 +108,12 @@ def level_profile(prepared: DataFrame, plan: BinPlan = DEFAULT_BIN_PLAN) -> dict
 
 
 def prepare_points(points: DataFrame, key: str, time: str, plan: BinPlan = DEFAULT_BIN_PLAN,
-                   dedupe_on: tuple[str, ...] | None = None) -> DataFrame:
+                   dedupe_on: tuple[str, ...] | None = None, partitions: int | None = None) -> DataFrame:
     """Joinable points with their finest bin, optionally de-duplicated in place.
 
     With ``dedupe_on`` the points are hash-partitioned on (key, bin) -- the fine
-    join's own distribution -- and copies are dropped within each partition.
+    join's own distribution -- and copies are dropped within each partition.  ``partitions`` sets
+    their number; by default it follows from the session's settings, whatever the number of points.
     """
     # Every filter a join on (key, bin) could infer is stated here, so the fine
     # and coarse joins see one identical point subtree and share its exchange.
@@ -123,7 +124,8 @@ def prepare_points(points: DataFrame, key: str, time: str, plan: BinPlan = DEFAU
         .where(F.col("__t").isNotNull() & F.col("__bin").isNotNull())
     )
     if dedupe_on:
-        out = out.repartition(F.col(key), F.col("__bin")).dropDuplicates([key, "__bin", *dedupe_on])
+        by = [F.col(key), F.col("__bin")]
+        out = (out.repartition(partitions, *by) if partitions else out.repartition(*by)).dropDuplicates([key, "__bin", *dedupe_on])
     return out
 
 

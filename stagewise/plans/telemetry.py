@@ -22,6 +22,9 @@ from stagewise.session import checkpoint_root
 from stagewise.sources.decode import decode
 from stagewise.sources.topics import PROCESS_EVENTS, SENSOR_A, SENSOR_B, read_messages
 
+#: Readings that one task of the join takes; it needs up to about 600 bytes of memory for each.
+READINGS_PER_TASK = 250_000
+
 
 class Telemetry:
     """Raw message tables of the three topics plus the relations built on them."""
@@ -34,6 +37,7 @@ class Telemetry:
                          SENSOR_B.topic: sensor_b}
         self.plan = plan
         self.on_invalid = on_invalid
+        self._join_tasks: dict[str, int] = {}
         self.spans: dict[str, Row] | None = None  # times and machines that readings are limited to, per stage process
 
     @classmethod
@@ -126,10 +130,18 @@ class Telemetry:
         return out
 
     # attribution --------------------------------------------------------
+    def join_tasks(self, stage: Stage) -> int:
+        """The number of tasks that join a stage's readings, so that the memory of one doesn't grow with the topic."""
+        if stage.process not in self._join_tasks:
+            tasks = -(-self.messages[stage.topic.topic].count() // READINGS_PER_TASK)
+            self._join_tasks[stage.process] = max(tasks, self.spark.sparkContext.defaultParallelism)
+        return self._join_tasks[stage.process]
+
     def pairs(self, stage: Stage, extra: tuple[str, ...] = ()) -> DataFrame:
         return attribution.attribute(
             stage, self.stage_intervals, self.decoded(stage.topic, dedupe=False).where(self._in_span(stage)),
             plan=self.plan, profile=self.profiles[stage.process], extra=extra,
+            partitions=self.join_tasks(stage),
         )
 
     def pairs_left(self, stage: Stage) -> DataFrame:

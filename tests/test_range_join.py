@@ -14,6 +14,9 @@ from stagewise.operators.range_join import (
     prepare_points,
     range_join,
 )
+from stagewise.operators.stages import STAGE_1
+from stagewise.plans import telemetry
+from stagewise.plans.telemetry import Telemetry
 
 BASE = dt.datetime(2026, 3, 10, 0, 0, 0)
 
@@ -69,3 +72,14 @@ def test_copies_removed_inside_join_shuffle(spark):
     joined = range_join(prepared, prepare_points(pt, "pkey", "t", plan, dedupe_on=("pid",)),
                         interval_key="ikey", point_key="pkey", plan=plan)
     assert sorted(r.pid for r in joined.collect()) == [7, 8]
+
+
+def test_more_readings_are_joined_by_more_tasks(spark, sf0001, monkeypatch):
+    few = Telemetry.from_tables(spark, sf0001)
+    assert few.join_tasks(STAGE_1) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(telemetry, "READINGS_PER_TASK", 20)
+    many = Telemetry.from_tables(spark, sf0001)
+    readings = many.messages[STAGE_1.topic.topic].count()
+    assert many.join_tasks(STAGE_1) == -(-readings // 20)
+    assert many.pairs(STAGE_1).rdd.getNumPartitions() >= readings // 20
+    assert sorted(map(str, few.pairs(STAGE_1).collect())) == sorted(map(str, many.pairs(STAGE_1).collect()))
