@@ -71,6 +71,12 @@ class Telemetry:
             F.min("process_start").alias("start"), F.max("process_end").alias("end"),
             F.min("equipment_id").alias("first_machine"), F.max("equipment_id").alias("last_machine"))
         chosen.spans = {row["process"]: row for row in spans.collect()}
+        for stage in (STAGE_1, STAGE_2):
+            span = chosen.spans.get(stage.process)
+            if span and span["first_machine"] == span["last_machine"] and self.on_invalid == "drop":
+                # A text that names the machine holds its name as it is, or with escapes; no other needs decoding.
+                named = F.col("value").contains(span["first_machine"]) | F.col("value").contains("\\")
+                chosen.messages[stage.topic.topic] = chosen.messages[stage.topic.topic].where(named)
         return chosen
 
     def _in_span(self, stage: Stage) -> Column:
