@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from functools import reduce
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from stagewise.operators.intervals import build_intervals
 from stagewise.plans.telemetry import Telemetry
+from stagewise.sources import decode as decoding
+from stagewise.sources import landing
 from stagewise.sources.decode import decode
-from stagewise.sources.topics import ALL_TOPICS, PROCESS_EVENTS, read_all_messages, tagged_stream
+from stagewise.sources.topics import ALL_TOPICS, PROCESS_EVENTS, read_all_messages, read_messages, tagged_stream
 from stagewise.streaming import intervals_job, state_board
 from stagewise.streaming.state_board_sql import MACHINE_STATE_BOARD_SQL
 from stagewise.streaming.summary_job import SummaryTables, run_summary_stream
@@ -173,3 +176,24 @@ def test_batch_without_messages_is_listed_and_changes_nothing(spark, odd, tmp_pa
     tables.process_batch(messages.limit(0), 1)
     assert products and _rows(tables.current_summary()) == products and _rows(tables.current_detail()) == details
     assert [(r.snapshot_id, r.total_records) for r in tables.snapshots().collect()] == [(0, len(products)), (1, len(products))]
+
+
+def test_a_batch_decodes_each_topic_once(spark, odd, tmp_path, monkeypatch):
+    """Later steps take the fields that were landed, which are those that decoding gives."""
+    decoded = []
+
+    def counted(messages, spec, with_fields=decoding.with_fields):
+        decoded.append(spec.topic)
+        return with_fields(messages, spec)
+
+    for module in (decoding, landing):
+        monkeypatch.setattr(module, "with_fields", counted, raising=False)
+    tables = SummaryTables(spark, str(tmp_path))
+    tables.process_batch(read_all_messages(spark, odd), 0)
+    assert sorted(decoded) == sorted(spec.topic for spec in ALL_TOPICS)
+
+    landed = landing.read_landed_fields(spark, tables.landing, f"{tables.landing}/batch_id=0")
+    for spec in ALL_TOPICS:
+        assert_same(landing.decoded_topic(landed, spec), decode(read_messages(spark, odd, spec), spec, dedupe=False))
+    invalid = [decoding.quarantine(read_messages(spark, odd, spec), spec) for spec in ALL_TOPICS]
+    assert_same(reduce(DataFrame.unionByName, invalid), tables.quarantined())
