@@ -2,8 +2,8 @@
 
 :class:`Telemetry` wires the operators together once so that every job shares
 the same decoded inputs, intervals and attribution plans.  Everything is lazy;
-the only eager step is the small level profile of the range join, computed at
-most once per dataset.
+the eager steps are the frozen intervals, the small level profile of the range join
+and the pairs of :meth:`Telemetry.pairs_left`.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from stagewise.operators import attribution, summary
 from stagewise.operators.intervals import build_intervals, completed
 from stagewise.operators.range_join import DEFAULT_BIN_PLAN, BinPlan, prepare_intervals
 from stagewise.operators.stages import STAGE_1, STAGE_2, Stage
-from stagewise.session import checkpoint_root
+from stagewise.session import checkpoint_root, stored_once
 from stagewise.sources.decode import decode
 from stagewise.sources.topics import PROCESS_EVENTS, SENSOR_A, SENSOR_B, read_messages
 
@@ -151,7 +151,8 @@ class Telemetry:
         )
 
     def pairs_left(self, stage: Stage) -> DataFrame:
-        return attribution.attribute_left(stage, self.stage_intervals, self.pairs(stage))
+        # The pairs are returned and also tell which intervals lack readings; the topic is decoded and joined once for both.
+        return attribution.attribute_left(stage, self.stage_intervals, stored_once(self.pairs(stage)))
 
     # summaries ----------------------------------------------------------
     def stage_summary(self, stage: Stage) -> DataFrame:

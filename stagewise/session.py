@@ -9,8 +9,9 @@ turns a join into a broadcast when a side is measured small at runtime.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -55,3 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = tempfile.mkdtemp(prefix="stagewise-checkpoints-")
     sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")
+
+
+def stored_once(rows: DataFrame) -> DataFrame:
+    """The rows from a new Parquet folder under the checkpoint folder, for plans that use them more than once.
+
+    It takes a fraction of a checkpoint's space, and each use reads only its own columns.
+    """
+    path = f"{checkpoint_root(rows.sparkSession)}/stagewise/stored/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

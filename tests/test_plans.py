@@ -56,6 +56,20 @@ def test_long_stages_decode_no_topic_twice(spark, tmp_path):
         assert plan.count("Relation [") == 2
 
 
+def test_intervals_without_readings_need_no_second_decoding(spark, tmp_path):
+    """On made-up messages: a stage with two readings, of which one repeats a field and has an escape, and a stage with none."""
+    markers = [{"serial_no": serial, "process": "process_1", "event_type": kind, "event_time_str": f"2026-03-02T0{hour}:0{minute}:00",
+                "equipment_id": "m1"} for hour, serial in enumerate(("SN1", "SN2")) for minute, kind in enumerate(("start", "end"))]
+    texts = ['{"event_time_str": "2026-03-02T00:00:10", "unit": "m1"}',
+             '{"event_time_str": "2026-03-02T00:00:20", "unit": "m2", "unit": "\\u006d1"}']
+    folder = write_tables(str(tmp_path), {
+        "process-events": message_table(markers), "sensor-a": message_table([{"raw": text} for text in texts]), "sensor-b": message_table([])})
+    rows = core.attribute_sensor_a_left(spark, folder)
+    assert sorted((r.serial_no, r.msg_offset) for r in rows.where("msg_offset is not null").collect()) == [("SN1", 0), ("SN1", 1)]
+    assert [(r.serial_no, r.sensor_time) for r in rows.where("msg_offset is null").collect()] == [("SN2", None)]
+    assert "parseJson" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(quality.topic_peek(spark, sf0001).select("topic"))
     assert "ReadSchema" in plan
