@@ -34,7 +34,9 @@ _NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 INVALID_MODES = ("drop", "fail")
 
 # In plain messages: a string without escapes, and a number with at most 15 digits, which every parser turns into the same double.
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+# Control characters are listed one by one, and the repetition is greedy: Java tests such a class faster than one with a range.
+_CONTROL = "".join(f"\\x{code:02x}" for code in range(32))
+_PLAIN_STRING = rf'"[^"\\{_CONTROL}]*"'
 _PLAIN_NUMBER = r"(?![-.0-9]{17}|-[.0]*+[^.0-9])-?(?:0|[1-9][0-9]{0,14}+)(?:\.[0-9]++)?+"
 
 
